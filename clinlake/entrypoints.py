@@ -474,13 +474,14 @@ def bronze_exact_dedup(spark, source_dir):
     for r, df in _all_bronze(spark, source_dir).items():
         name = SPECS[r].bronze_table
         deduped = br.exact_dedup(df, name)
-        deduped.write.mode("overwrite").partitionBy("ingestion_date").parquet(lake.path(name + "_counted"))
-        counted = lake.read(name + "_counted")
-        counted.drop("table_name", "copies").write.mode("overwrite").partitionBy(
-            "ingestion_date"
-        ).parquet(lake.path(name))
-        lake.register(name)
-        parts.append(counted.select(*deduped.columns))
+        # One aggregation, written once: the copy counts are the result and
+        # the compacted table is read from them.
+        counted_path = lake.path(name + "_counted")
+        deduped.write.mode("overwrite").parquet(counted_path)
+        counted = spark.read.schema(deduped.schema).parquet(counted_path)
+        compacted = counted.drop("table_name", "copies")
+        gold_job.publish_partitioned(lake, name, compacted, ["ingestion_date"])
+        parts.append(counted)
     return _union(parts)
 
 

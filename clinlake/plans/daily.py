@@ -28,7 +28,7 @@ def run_daily(lake: Lake, pages: DataFrame) -> DataFrame:
     except Exception as exc:
         raise StageFailed("landing", exc) from exc
     try:
-        bronze = {r: lake.read(f"bronze_{r.lower()}") for r in RESOURCE_TYPES}
+        bronze = {r: lake.read_bronze(f"bronze_{r.lower()}") for r in RESOURCE_TYPES}
         run_silver(lake, bronze)
     except Exception as exc:
         raise StageFailed("silver", exc) from exc

@@ -17,8 +17,11 @@ from clinlake.sources.tables import (
     path_exists,
     register,
     remove_own_path,
+    stored_schema,
 )
-from clinlake.specs import ResourceSpec
+from clinlake.specs import BRONZE_SCHEMA, ResourceSpec
+
+BRONZE_PARTITIONS = ("ingestion_date",)
 
 
 class Lake:
@@ -38,13 +41,21 @@ class Lake:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partition_by=(), hint=None) -> DataFrame:
+        """Read a lake table by path; partition columns are typed as in
+        ``hint`` rather than inferred from folder names."""
         if not self.exists(name):
             raise MissingTableError(f"table {name} not found at {self.path(name)}")
-        return self.spark.read.parquet(self.path(name))
+        if not partition_by:
+            return self.spark.read.parquet(self.path(name))
+        schema = stored_schema(self.spark, self.path(name), partition_by, hint)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def read_bronze(self, name: str) -> DataFrame:
+        return self.read(name, BRONZE_PARTITIONS, BRONZE_SCHEMA)
 
-    def register(self, name: str) -> None:
-        register(self.spark, name, self.path(name))
+    def register(self, name: str, schema, partition_by=()) -> None:
+        register(self.spark, name, self.path(name), schema, partition_by)
 
     # Histories -----------------------------------------------------------
 

@@ -29,7 +29,7 @@ def write_history(lake: Lake, spec: ResourceSpec, history: DataFrame) -> None:
         .partitionBy(*HISTORY_PARTITIONS)
         .parquet(lake.path(spec.silver_table))
     )
-    lake.register(spec.silver_table)
+    lake.register(spec.silver_table, spec.history_schema, HISTORY_PARTITIONS)
 
 
 def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
@@ -40,7 +40,7 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
     step = advance_history(history, flat, spec)
     if history is None:
         write_history(lake, spec, step.new_versions)
-        return lake.read(spec.silver_table).count()
+        return lake.history(spec).count()
 
     delta_path = lake.scratch(f"{spec.silver_table}_delta")
     step.new_versions.select(*spec.history_columns).write.parquet(delta_path + "/new")

@@ -56,10 +56,33 @@ def read_lake_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def register(spark: SparkSession, name: str, path: str) -> None:
-    """(Re-)register a parquet folder under ``name`` in the session catalog."""
+def stored_schema(
+    spark: SparkSession, path: str, partition_by: Iterable[str], hint: StructType
+) -> StructType:
+    """Schema of a parquet folder: data columns from its files (all files'
+    columns merged), partition columns typed as in ``hint``."""
+    partition_by = list(partition_by)
+    files = spark.read.option("mergeSchema", "true").parquet(path).schema
+    data = [f for f in files.fields if f.name not in partition_by]
+    return StructType(data + [hint[p] for p in partition_by])
+
+
+def register(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_by: Iterable[str] = (),
+) -> None:
+    """(Re-)register a parquet folder under ``name`` in the session catalog
+    with an explicit schema, and discover its existing partitions."""
+    partition_by = list(partition_by)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
 
 
 def ensure_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
@@ -67,7 +90,7 @@ def ensure_table(spark: SparkSession, name: str, path: str, schema: StructType)
     if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
     if not spark.catalog.tableExists(name):
-        register(spark, name, path)
+        register(spark, name, path, schema)
 
 
 def append_evolving(
@@ -81,12 +104,16 @@ def append_evolving(
     batch's new columns to the table before appending. Nothing is
     deduplicated. Columns the batch lacks are written as NULL."""
     partition_by = list(partition_by)
+    ordered = batch.select(
+        *[c for c in batch.columns if c not in partition_by], *partition_by
+    )
     if not path_exists(spark, path):
-        batch.write.partitionBy(*partition_by).mode("append").parquet(path)
-        register(spark, name, path)
+        ordered.write.partitionBy(*partition_by).mode("append").parquet(path)
+        register(spark, name, path, ordered.schema, partition_by)
         return
-    if not spark.catalog.tableExists(name):
-        register(spark, name, path)
+    # Several lakes may share table names in one session: always point the
+    # name at this path before inserting through it.
+    register(spark, name, path, stored_schema(spark, path, partition_by, ordered.schema), partition_by)
     table_fields = spark.table(name).schema.fields
     known = {f.name for f in table_fields}
     added = [f for f in batch.schema.fields if f.name not in known]
@@ -114,9 +141,11 @@ def overwrite_table(
     partition_by: Iterable[str] = (),
 ) -> DataFrame:
     """Replace data and schema of a table; returns the table as written."""
-    df.write.mode("overwrite").partitionBy(*list(partition_by)).parquet(path)
-    register(spark, name, path)
-    return spark.read.parquet(path)
+    partition_by = list(partition_by)
+    ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+    ordered.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    register(spark, name, path, ordered.schema, partition_by)
+    return spark.table(name)
 
 
 def table_inventory(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
