@@ -548,3 +548,37 @@ def run_end_to_end(spark, source_dir):
         },
     )
     return run_daily(lake, _pages(spark, source_dir))
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def stream_land_pages(spark, source_dir):
+    """Land the raw pages as a stream; returns every landed row."""
+    from clinlake.streaming.common import read_table_stream
+    from clinlake.streaming.landing import run_land_pages
+
+    _start(spark)
+    root = lake_for_source(spark, source_dir, "stream_landing")
+    return run_land_pages(spark, read_table_stream(spark, source_dir, "fhir_pages"), root)
+
+
+def stream_current_observations(spark, source_dir):
+    """Current flattened state of every observation, kept by a stream."""
+    from clinlake.streaming.common import read_table_stream
+    from clinlake.streaming.observations import run_current_observations
+
+    _start(spark)
+    root = lake_for_source(spark, source_dir, "stream_observations")
+    stream = read_table_stream(spark, source_dir, OBSERVATION.bronze_table)
+    return run_current_observations(spark, stream, root)
+
+
+def stream_ingest_health(spark, source_dir):
+    """Ingestion health per server and resource type, kept by a stream."""
+    from clinlake.streaming.common import read_table_stream
+    from clinlake.streaming.health import run_ingest_health
+
+    _start(spark)
+    root = lake_for_source(spark, source_dir, "stream_health")
+    return run_ingest_health(spark, read_table_stream(spark, source_dir, "ingest_log"), root)
