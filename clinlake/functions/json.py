@@ -13,7 +13,7 @@ so an ill-typed later element cannot null the element that is read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEAF = "leaf"
@@ -82,6 +82,69 @@ def json_paths(text: Column, paths: dict[str, tuple]) -> dict[str, Column]:
     return {name: walk(parsed, tree, path) for name, path in paths.items()}
 
 
+def parse_json_columns(
+    df: DataFrame, text: str, paths: dict[str, tuple], keep: list[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Parse ``text`` once per row and return the frame with the parsed
+    documents plus an expression per path.
+
+    Catalyst prunes a ``from_json`` schema to the one field each expression
+    reads, which would parse a document once per extracted field. The parsed
+    document is therefore produced by a generator (``inline`` of a
+    one-element array), which the optimizer neither inlines nor prunes per
+    field; element 0 of every array of objects is parsed the same way, one
+    level at a time. Only ``keep`` columns of ``df`` are carried along.
+    """
+    tree: dict = {}
+    for path in paths.values():
+        _insert(tree, path)
+    root = "_json0"
+    out = df.select(
+        *keep,
+        F.inline(F.array(F.struct(F.from_json(F.col(text), f"struct<{_ddl(tree)}>").alias(root)))),
+    )
+    elements: dict[tuple, str] = {}
+    frontier = [((), tree, F.col(root))]
+    while frontier:
+        parsed: list[Column] = []
+        following = []
+
+        def visit(node: dict, col: Column, prefix: tuple) -> None:
+            for key, child in node.items():
+                if child == _LEAF or isinstance(key, int):
+                    continue
+                if 0 in child:
+                    element = child[0]
+                    if element != _LEAF:
+                        name = f"_json{len(elements) + 1}"
+                        elements[prefix + (key, 0)] = name
+                        parsed.append(
+                            F.from_json(F.get(col.getField(key), 0), f"struct<{_ddl(element)}>").alias(name)
+                        )
+                        following.append((prefix + (key, 0), element, F.col(name)))
+                else:
+                    visit(child, col.getField(key), prefix + (key,))
+
+        for prefix, node, col in frontier:
+            visit(node, col, prefix)
+        if parsed:
+            out = out.select("*", F.inline(F.array(F.struct(*parsed))))
+        frontier = following
+
+    def extract(path: tuple) -> Column:
+        col, prefix = F.col(root), ()
+        for step in path:
+            if isinstance(step, int):
+                prefix = prefix + (0,)
+                col = F.col(elements[prefix]) if prefix in elements else F.get(col, 0)
+            else:
+                prefix = prefix + (step,)
+                col = col.getField(step)
+        return col
+
+    return out, {name: extract(path) for name, path in paths.items()}
+
+
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` is syntactically valid JSON, NULL when it is NULL.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinlake.functions.json import json_field_map, json_paths
+from clinlake.functions.json import json_field_map, parse_json_columns
 from clinlake.functions.text import resolve_patient_reference, strip_lower
 from clinlake.specs import (
     CONDITION,
@@ -29,7 +29,8 @@ def flatten(bronze: DataFrame, spec: ResourceSpec) -> DataFrame:
     if spec is PATIENT or any(p == ("$full_name",) for _, p in spec.fields):
         paths.setdefault(_GIVEN, ("name", 0, "given", 0))
         paths.setdefault(_FAMILY, ("name", 0, "family"))
-    extracted = json_paths(F.col("resource_json"), paths)
+    keep = [c for c in LINEAGE_COLUMNS[1:]]
+    parsed, extracted = parse_json_columns(bronze, "resource_json", paths, keep)
 
     out = []
     for name, path in spec.fields:
@@ -45,7 +46,7 @@ def flatten(bronze: DataFrame, spec: ResourceSpec) -> DataFrame:
     out.extend(F.col(c) for c in LINEAGE_COLUMNS[1:])
     if spec.is_fact:
         out.append(resolve_patient_reference(extracted["patient_reference"]).alias("patient_id"))
-    return bronze.select(*out).filter(F.col(spec.key).isNotNull())
+    return parsed.filter(extracted[spec.key].isNotNull()).select(*out)
 
 
 def flatten_patient(bronze: DataFrame) -> DataFrame:
