@@ -189,7 +189,7 @@ def execution_log_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
     lake = Lake(spark, lake_for_source(spark, source_dir, "execution_log"))
     rows = pg.execution_log_rows(pg.chain_status(_pages(spark, source_dir)))
-    path = lake.path(f"runs/{lake._run_id}")
+    path = lake.path(f"runs/{lake.new_run_id()}")
     rows.write.parquet(path)
     written = spark.read.parquet(path)
     append_evolving(spark, written, "ingest_log", lake.path("ingest_log"))

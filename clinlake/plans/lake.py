@@ -78,8 +78,11 @@ class Lake:
 
     # Scratch folders made by this run -------------------------------------
 
+    def new_run_id(self) -> str:
+        return uuid.uuid4().hex[:12]
+
     def scratch(self, label: str) -> str:
-        path = f"{self.root}/_scratch/{self._run_id}/{label}"
+        path = f"{self.root}/_scratch/{self._run_id}/{label}-{self.new_run_id()}"
         self._scratch.append(path)
         return path
 
