@@ -10,6 +10,7 @@ A run whose change set is empty writes nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,14 @@ def write_history(lake: Lake, spec: ResourceSpec, history: DataFrame) -> None:
 
 def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
     """Bring one history up to date with ``flat``; returns the number of
-    versions opened (0 when nothing was written)."""
+    versions opened (0 when nothing was written, -1 for a first load, which
+    is not counted)."""
     spark = lake.spark
     history = lake.history(spec)
     step = advance_history(history, flat, spec)
     if history is None:
         write_history(lake, spec, step.new_versions)
-        return lake.history(spec).count()
+        return -1
 
     delta_path = lake.scratch(f"{spec.silver_table}_delta")
     step.new_versions.select(*spec.history_columns).write.parquet(delta_path + "/new")
@@ -66,11 +68,17 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
 def run_silver(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Advance the history of every resource in ``bronze`` (resource name ->
     bronze table) and return version counts per history table."""
-    counts = []
-    for resource, table in bronze.items():
+    def advance(resource: str) -> None:
         spec = SPECS[resource]
-        advance_table(lake, spec, flatten(table, spec))
-        counts.append(version_counts(lake.history(spec), spec.silver_table))
+        advance_table(lake, spec, flatten(bronze[resource], spec))
+
+    # The histories are independent: their jobs run side by side, so small
+    # tables do not wait behind the largest one.
+    with ThreadPoolExecutor(max_workers=len(bronze)) as pool:
+        list(pool.map(advance, bronze))
+    counts = [
+        version_counts(lake.history(SPECS[r]), SPECS[r].silver_table) for r in bronze
+    ]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

@@ -133,7 +133,24 @@ def run_land_pages(spark: SparkSession, pages_stream: DataFrame, root: str) -> D
         write_batch(folded.filter(~F.col("decided")).drop("decided"), state, batch_id)
         decided = _as_chains(folded.filter(F.col("decided")))
         ok = decided.filter(F.col("status") == "SUCCESS").select(*CHAIN_KEY)
+        # Decided chains are few (one per server, type and run): their
+        # archive partitions are listed so that only those are read.
+        wanted = [
+            (url_host(F.lit(r.base_url)), r.resource, r.run_date)
+            for r in ok.select("base_url", "resource", F.to_date("run_ts").alias("run_date"))
+            .distinct()
+            .collect()
+        ]
         stored = spark.read.parquet(archive).filter(F.col("batch_id") <= batch_id)
+        if wanted:
+            partition = F.lit(False)
+            for host, resource, run_date in wanted:
+                partition = partition | (
+                    (F.col("server") == host)
+                    & (F.col("resource") == resource)
+                    & (F.col("run_date") == F.lit(run_date))
+                )
+            stored = stored.filter(partition)
         pages = stored.join(ok, list(CHAIN_KEY), "left_semi").withColumn(
             "error", F.lit(None).cast("string")
         )
