@@ -290,6 +290,17 @@ def silver_quality(spark, source_dir):
     )
 
 
+def history_integrity(spark, source_dir):
+    """Per history table: versions that leave a gap or overlap with the next
+    version of their key, and keys without exactly one current version."""
+    return _union(
+        [
+            q.history_integrity(history(spark, source_dir, s), s.silver_table, s.key)
+            for s in SPECS.values()
+        ]
+    )
+
+
 def patient_history_preview(spark, source_dir):
     return rp.history_preview(history(spark, source_dir, PATIENT), 20)
 

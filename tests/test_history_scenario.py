@@ -63,3 +63,19 @@ def test_daily_runs_keep_a_type_2_history(spark):
     assert p1[0].updated_timestamp == dt.datetime(2024, 2, 2)
     p2 = lake.history(PATIENT).filter(F.col("patient_id") == "p2").collect()
     assert len(p2) == 1 and p2[0].patient_deceased == "false"
+
+
+def test_history_integrity_is_clean_and_finds_faults(spark, odd):
+    from clinlake.operators.history import replay_history
+    from clinlake.operators.quality import history_integrity
+
+    bronze = spark.read.parquet(f"{odd}/{PATIENT.bronze_table}.parquet")
+    history = replay_history(flatten(bronze, PATIENT), PATIENT)
+    clean = history_integrity(history, "silver_patient", "patient_id").first()
+    assert clean.keys > 0 and clean.versions == history.count()
+    assert (clean.gaps, clean.overlaps, clean.current_not_last, clean.closed_but_open) == (0, 0, 0, 0)
+    assert (clean.keys_without_current, clean.keys_with_many_current) == (0, 0)
+
+    broken = history.withColumn("is_current", F.lit(True))
+    faults = history_integrity(broken, "silver_patient", "patient_id").first()
+    assert faults.keys_with_many_current > 0 and faults.current_not_last > 0
