@@ -100,7 +100,13 @@ def _run_date(spark: SparkSession, source_dir: str) -> Column:
     """Date at which ages are taken: the UTC date of the newest patient
     extraction."""
     bronze = _bronze(spark, source_dir, PATIENT)
-    return F.to_date(bronze.select(F.max("extraction_timestamp")).scalar())
+    return F.lit(newest_extraction_date(bronze)).cast("date")
+
+
+def newest_extraction_date(bronze: DataFrame):
+    """UTC date of the newest extraction: one value, computed once."""
+    newest = bronze.agg(F.max("extraction_timestamp")).first()[0]
+    return None if newest is None else newest.date()
 
 
 def _gold_patient_df(spark, source_dir) -> DataFrame:

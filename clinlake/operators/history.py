@@ -55,8 +55,10 @@ def history_watermark(history: DataFrame | None):
 def _seeds(history: DataFrame, spec: ResourceSpec, watermark) -> DataFrame:
     """Each key's latest version: its current row or, for a key whose run was
     interrupted after closing, the row closed after the watermark."""
-    candidates = history.filter(
-        F.col("is_current") | (F.col("updated_timestamp") > F.lit(watermark))
+    # Two scans: the current partition, and only the closed versions
+    # updated after the watermark (pushed down to the file scan).
+    candidates = history.filter(F.col("is_current")).unionByName(
+        history.filter(~F.col("is_current") & (F.col("updated_timestamp") > F.lit(watermark)))
     )
     latest = candidates.groupBy(spec.key).agg(
         F.max(

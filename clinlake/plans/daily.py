@@ -33,7 +33,8 @@ def run_daily(lake: Lake, pages: DataFrame) -> DataFrame:
     except Exception as exc:
         raise StageFailed("silver", exc) from exc
     try:
-        as_of = F.to_date(bronze["Patient"].select(F.max("extraction_timestamp")).scalar())
+        newest = bronze["Patient"].agg(F.max("extraction_timestamp")).first()[0]
+        as_of = F.lit(newest.date() if newest is not None else None).cast("date")
         return run_gold(lake, as_of)
     except Exception as exc:
         raise StageFailed("gold", exc) from exc
