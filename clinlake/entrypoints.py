@@ -476,7 +476,15 @@ def stale_extractions(spark, source_dir):
     _start(spark)
     return _union(
         [
-            br.stale_extractions(_flat(spark, source_dir, s), s.key, s.resource)
+            br.stale_extractions(
+                flatten(
+                    _bronze(spark, source_dir, s),
+                    s,
+                    [s.key, "extraction_timestamp", "resource_last_updated"],
+                ),
+                s.key,
+                s.resource,
+            )
             for s in SPECS.values()
         ]
     )
@@ -510,7 +518,8 @@ def unresolved_references(spark, source_dir):
 def patient_fact_load(spark, source_dir):
     _start(spark)
     flats = {
-        s.resource.lower(): _flat(spark, source_dir, s).select("patient_id") for s in FACT_SPECS
+        s.resource.lower(): flatten(_bronze(spark, source_dir, s), s, ["patient_id"])
+        for s in FACT_SPECS
     }
     return br.patient_fact_load(flats, 20)
 

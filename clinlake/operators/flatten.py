@@ -3,6 +3,9 @@ columns as text, cleansed, with the patient reference resolved."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,26 @@ _GIVEN = "$given_name"
 _FAMILY = "$family_name"
 
 
-def flatten(bronze: DataFrame, spec: ResourceSpec) -> DataFrame:
+def flatten(
+    bronze: DataFrame, spec: ResourceSpec, columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per bronze row whose JSON has a non-NULL ``$.id`` (an empty id
-    is kept; text that is not a JSON object has none), repeats included."""
+    is kept; text that is not a JSON object has none), repeats included.
+
+    ``columns`` restricts the output (and the parse) to those flattened
+    columns, for jobs that read only a few of them."""
+    if columns is not None:
+        wanted = set(columns) | {spec.key}
+        if "patient_id" in wanted and spec.is_fact:
+            wanted.add("patient_reference")
+        spec = replace(
+            spec,
+            fields=tuple((n, p) for n, p in spec.fields if n in wanted),
+            normalised=tuple(n for n in spec.normalised if n in wanted),
+        )
     paths = {name: path for name, path in spec.fields if path != ("$full_name",)}
     paths["resource_last_updated"] = ("meta", "lastUpdated")
-    if spec is PATIENT or any(p == ("$full_name",) for _, p in spec.fields):
+    if any(p == ("$full_name",) for _, p in spec.fields):
         paths.setdefault(_GIVEN, ("name", 0, "given", 0))
         paths.setdefault(_FAMILY, ("name", 0, "family"))
     keep = [c for c in LINEAGE_COLUMNS[1:]]
@@ -44,9 +61,10 @@ def flatten(bronze: DataFrame, spec: ResourceSpec) -> DataFrame:
         out.append(col.alias(name))
     out.append(extracted["resource_last_updated"].alias("resource_last_updated"))
     out.extend(F.col(c) for c in LINEAGE_COLUMNS[1:])
-    if spec.is_fact:
+    if spec.is_fact and "patient_reference" in extracted:
         out.append(resolve_patient_reference(extracted["patient_reference"]).alias("patient_id"))
-    return parsed.filter(extracted[spec.key].isNotNull()).select(*out)
+    flat = parsed.filter(extracted[spec.key].isNotNull()).select(*out)
+    return flat if columns is None else flat.select(*columns)
 
 
 def flatten_patient(bronze: DataFrame) -> DataFrame:

@@ -163,3 +163,17 @@ def test_later_extraction_wins_even_when_older(spark):
     current = one(history.filter("is_current"))
     assert current.patient_gender == "male"
     assert history.count() == 2
+
+
+def test_flatten_subset_equals_full_flatten(spark, odd):
+    from clinlake.specs import SPECS
+
+    for spec in SPECS.values():
+        b = spark.read.parquet(f"{odd}/{spec.bronze_table}.parquet")
+        cols = [spec.key, "extraction_timestamp", "resource_last_updated"]
+        if spec.is_fact:
+            cols.append("patient_id")
+        full = flatten(b, spec).select(*cols)
+        assert sorted(map(tuple, full.collect()), key=repr) == sorted(
+            map(tuple, flatten(b, spec, cols).collect()), key=repr
+        )
