@@ -43,12 +43,26 @@ def with_hash(flat: DataFrame, spec: ResourceSpec) -> DataFrame:
     return flat.withColumn("record_hash", record_hash(spec.tracked))
 
 
+def _winner_columns(spec: ResourceSpec) -> list[str]:
+    tail = [c for c in spec.payload_columns] + ["api_url_or_params", "ingestion_date"]
+    if spec.is_fact:
+        tail.append("patient_id")
+    return ["extraction_timestamp", "resource_last_updated", "source_page"] + tail
+
+
 def latest_rows(flat: DataFrame, spec: ResourceSpec) -> DataFrame:
-    """The winning row per key over all extractions, plus ``rows_seen``."""
-    counted = flat.withColumn(
-        "rows_seen", F.count(F.lit(1)).over(Window.partitionBy(spec.key))
+    """The winning row per key over all extractions, plus ``rows_seen``.
+
+    The maximum of a struct in winner order (NULL sorts lowest, so it loses
+    every comparison, as NULLs-last descending requires) is an aggregate with
+    map-side partial aggregation: a key landed a huge number of times is
+    folded before the shuffle instead of being sorted in one task."""
+    cols = _winner_columns(spec)
+    best = flat.groupBy(spec.key).agg(
+        F.count(F.lit(1)).alias("rows_seen"),
+        F.max(F.struct(*[F.col(c) for c in cols])).alias("_w"),
     )
-    return pick_winners(counted, spec, [spec.key])
+    return best.select(spec.key, *[F.col(f"_w.{c}").alias(c) for c in cols], "rows_seen")
 
 
 def latest_resource_rows(flat: DataFrame, spec: ResourceSpec) -> DataFrame:

@@ -72,3 +72,27 @@ def test_incremental_and_restart_equal_full_replay(spark, odd):
     again = advance_history(spark.createDataFrame(full.collect(), spec.history_schema), flat, spec)
     assert again.new_versions.count() == 0
     assert again.closings.count() == 0
+
+
+@pytest.mark.parametrize("resource", list(SPECS))
+def test_latest_rows_match_python_winners(spark, odd, resource):
+    from clinlake.operators.latest import latest_resource_rows
+
+    spec = SPECS[resource]
+    bronze = spark.read.parquet(f"{odd}/{spec.bronze_table}.parquet")
+    got = latest_resource_rows(flatten(bronze, spec), spec)
+    rows = ref.flatten_rows(ref.read_bronze(odd, spec.bronze_table), spec)
+    best, seen = {}, {}
+    for r in rows:
+        k = r[spec.key]
+        seen[k] = seen.get(k, 0) + 1
+        if k not in best or ref.winner_key(r, spec) > ref.winner_key(best[k], spec):
+            best[k] = r
+    want = sorted(
+        (
+            (spec.resource, k, r["extraction_timestamp"], r["resource_last_updated"], r["source_page"], seen[k])
+            for k, r in best.items()
+        ),
+        key=repr,
+    )
+    assert _rows(got, got.columns) == want
