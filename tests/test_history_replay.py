@@ -96,3 +96,54 @@ def test_latest_rows_match_python_winners(spark, odd, resource):
         key=repr,
     )
     assert _rows(got, got.columns) == want
+
+
+def _winner(rows, spec):
+    best = {}
+    for r in rows:
+        k = r[spec.key]
+        if k not in best or ref.winner_key(r, spec) > ref.winner_key(best[k], spec):
+            best[k] = r
+    return best
+
+
+@pytest.mark.parametrize("resource", ["Patient", "Condition"])
+def test_run_changes_and_last_run_match_replay(spark, odd, resource):
+    from clinlake.operators.history import last_run_detect, run_changes
+
+    spec = SPECS[resource]
+    bronze = spark.read.parquet(f"{odd}/{spec.bronze_table}.parquet")
+    flat = flatten(bronze, spec)
+    history = replay_history(flat, spec)
+    runs = bronze.select(F.col("extraction_timestamp").alias("run_ts"))
+    got = {r.run_ts: r for r in run_changes(history, runs, spec).collect()}
+
+    rows = ref.flatten_rows(ref.read_bronze(odd, spec.bronze_table), spec)
+    all_runs = sorted({r["extraction_timestamp"] for r in ref.read_bronze(odd, spec.bronze_table)})
+    current = {}
+    total = 0
+    for run in all_runs:
+        source = _winner([r for r in rows if r["extraction_timestamp"] <= run], spec)
+        new = changed = 0
+        for k, r in source.items():
+            h = ref.row_hash(r, spec)
+            if k not in current:
+                new += 1
+            elif current[k] != h:
+                changed += 1
+            current[k] = h
+        total += new + changed
+        g = got[run]
+        assert (g.new_keys, g.changed_keys, g.unchanged_keys) == (new, changed, len(source) - new - changed)
+        assert (g.current_after, g.total_after) == (len(current), total)
+
+    last = all_runs[-1]
+    source = _winner(rows, spec)
+    target = _winner([r for r in rows if r["extraction_timestamp"] < last], spec)
+    detected = {r.resource_id: r for r in last_run_detect(flat, spec).collect()}
+    assert set(detected) == set(source)
+    for k, r in source.items():
+        s_hash = ref.row_hash(r, spec)
+        t_hash = ref.row_hash(target[k], spec) if k in target else None
+        change = "new" if t_hash is None else ("changed" if t_hash != s_hash else "unchanged")
+        assert (detected[k].source_hash, detected[k].target_hash, detected[k].change) == (s_hash, t_hash, change)
