@@ -79,3 +79,18 @@ def test_history_integrity_is_clean_and_finds_faults(spark, odd):
     broken = history.withColumn("is_current", F.lit(True))
     faults = history_integrity(broken, "silver_patient", "patient_id").first()
     assert faults.keys_with_many_current > 0 and faults.current_not_last > 0
+
+
+def test_missing_inputs_are_named(spark):
+    import pytest as _pytest
+
+    from clinlake import entrypoints as q
+    from clinlake.plans.gold import run_gold
+    from clinlake.sources.tables import MissingTableError
+
+    empty = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with _pytest.raises(MissingTableError, match="bronze_patient"):
+        q.build_silver_history(spark, empty)
+    lake = Lake(spark, empty + "/lake")
+    with _pytest.raises(MissingTableError, match="silver_patient"):
+        run_gold(lake, F.lit("2024-02-01").cast("date"))
