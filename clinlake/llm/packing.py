@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinlake.llm.text import durable
-from clinlake.llm.tokens import read_vocabulary, token_ids
+from clinlake.llm.tokens import encoding, read_vocabulary, token_ids
 
 SEQUENCE = 2048
 #: Token id after each document.
@@ -39,10 +39,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE,
     end = np.array([SEPARATOR], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = encoding(shared.value)
         for texts in batches:
             rows = []
             for text in texts:
-                ids = token_ids(shared.value, text).astype("<u4", copy=False).tobytes() + end
+                ids = token_ids(tokenizer, text).astype("<u4", copy=False).tobytes() + end
                 first = len(ids) % (4 * sequence) or 4 * sequence
                 parts = [ids[:first], *(ids[k : k + 4 * sequence] for k in range(first, len(ids), 4 * sequence))]
                 rows.append(([len(p) // 4 for p in parts], [zlib.crc32(p) for p in parts], parts if with_ids else None))

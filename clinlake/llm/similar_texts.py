@@ -183,7 +183,7 @@ def similar_links(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     every = lambda n: F.sequence(F.lit(0), n - 1)
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     dealt = members.join(sizes, "pivot").withColumn("part", F.explode(F.when(F.col("id") == F.col("pivot"), every(F.col("parts"))).otherwise(F.array(own(F.col("parts"))))))
-    placed = _with_shingles(docs, dealt.select("id", F.struct("pivot", "part").alias("place")))
+    placed = durable(_with_shingles(docs, dealt.select("id", F.struct("pivot", "part").alias("place"))))
     joined = placed.groupBy("pivot", "part").applyInArrow(_join_region, "pivot long, part int, id long, link long, distance double, outside boolean")
     joined = durable(joined)
     links = joined.where("id <> link").select(F.col("id").alias("a"), F.col("link").alias("b"))
@@ -196,9 +196,10 @@ def similar_links(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     rings = split.groupBy("pivot", "ring").agg(_parts(F.count("*")).alias("ring_parts"))
     asking = outside.groupBy("pivot", "ring").agg(_parts(F.count("*")).alias("ask_parts"))
     grid = rings.join(asking, ["pivot", "ring"])
-    stay = split.join(grid, ["pivot", "ring"]).select("id", "pivot", "ring", own(F.col("ring_parts")).alias("x"), F.explode(every(F.col("ask_parts"))).alias("y"), F.lit(False).alias("asks"))
-    ask = outside.join(grid, ["pivot", "ring"]).select("id", "pivot", "ring", F.explode(every(F.col("ring_parts"))).alias("x"), own(F.col("ask_parts")).alias("y"), F.lit(True).alias("asks"))
-    met = _with_shingles(docs, stay.unionByName(ask).select("id", F.struct("pivot", "ring", "x", "y", "asks").alias("place")))
+    member = ["pivot", "part", "id"]
+    stay = split.join(grid, ["pivot", "ring"]).select(*member, "ring", own(F.col("ring_parts")).alias("x"), F.explode(every(F.col("ask_parts"))).alias("y"), F.lit(False).alias("asks"))
+    ask = outside.join(grid, ["pivot", "ring"]).select(*member, "ring", F.explode(every(F.col("ring_parts"))).alias("x"), own(F.col("ask_parts")).alias("y"), F.lit(True).alias("asks"))
+    met = stay.unionByName(ask).join(placed, member)
     more = met.groupBy("pivot", "ring", "x", "y").applyInArrow(_join_ring, "id long, link long")
     return links.unionByName(more.where("id <> link").select(F.col("id").alias("a"), F.col("link").alias("b")))
 

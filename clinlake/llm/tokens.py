@@ -63,19 +63,18 @@ def read_vocabulary(spark, path: str) -> str:
         return file.read()
 
 
-def token_ids(content: str, text: str | None) -> np.ndarray:
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """Ids (uint32) of a whole text. Strings of special tokens inside it count as these tokens."""
-    return encoding(content).encode_to_numpy(text or "", allowed_special="all")
+    return tokenizer.encode_to_numpy(text or "", allowed_special="all")
 
 
 class TokenCounter:
     """Counts tokens piece by piece with a table of frequent pieces and a cache of others."""
 
     def __init__(self, content: str, frequent: dict[str, int] | None = None):
-        self.content = content
+        self.tokenizer = tokens = encoding(content)
         self.frequent = frequent or {}
         self.cached: dict[str, int] = {}
-        tokens = encoding(content)
         self.leads = np.array([tokens.decode_single_token_bytes(i)[:1] == b" " for i in range(tokens.n_vocab)])
 
     def lengths(self, pieces: list[str]) -> list[int]:
@@ -83,7 +82,7 @@ class TokenCounter:
 
         They are encoded in one go. Only a piece's first token begins with a space, which tells them apart.
         """
-        ids = token_ids(self.content, "".join(" " + p for p in pieces))
+        ids = token_ids(self.tokenizer, "".join(" " + p for p in pieces))
         return np.diff(np.flatnonzero(self.leads[ids]), append=len(ids)).tolist()
 
     def count(self, texts: list[str | None]) -> list[int]:
@@ -96,7 +95,7 @@ class TokenCounter:
             head, *rest = text.split(" ")
             found = list(map(self.frequent.get, rest))
             missed = [p for p, n in zip(rest, found, strict=True) if n is None]
-            sums.append(len(token_ids(self.content, head)) + sum(filter(None, found)))
+            sums.append(len(token_ids(self.tokenizer, head)) + sum(filter(None, found)))
             rare.append(missed)
             fresh.update(p for p in missed if p not in self.cached)
         # A space that touches other white space leaves an empty piece, or one with white space at an end.
@@ -106,7 +105,7 @@ class TokenCounter:
             self.cached = {p: self.cached[p] for missed in rare for p in missed if p in self.cached}
         self.cached.update(zip(plain, self.lengths(plain), strict=True))
         return [
-            len(token_ids(self.content, text)) if text[:1].isspace() or (odd and not odd.isdisjoint(missed)) else n + sum(map(self.cached.__getitem__, missed))
+            len(token_ids(self.tokenizer, text)) if text[:1].isspace() or (odd and not odd.isdisjoint(missed)) else n + sum(map(self.cached.__getitem__, missed))
             for text, n, missed in zip(texts, sums, rare, strict=True)
         ]
 
