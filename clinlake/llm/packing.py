@@ -26,6 +26,9 @@ SEQUENCE = 2048
 SEPARATOR = 0
 #: Pieces packed together in one task, about.
 BUCKET_PIECES = 60_000
+#: Effort of the local search: steps in all, and bins that each step may take tokens from.
+STEPS = 4000
+SOURCES = 40
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
@@ -80,26 +83,28 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """Local search: exchange or move documents so that the emptiest bin loses all of them.
+    """Local search: move tokens from emptier to fuller bins until bins have no document left.
 
-    Stops at the fewest bins that the total length allows, or when the emptiest bin has no exchange left.
+    Each step raises the sum of squared fills, so the search ends. It stops at
+    the fewest bins that the total length allows, after ``STEPS`` steps, or when
+    none of the ``SOURCES`` emptiest bins has a step left.
     """
     bins = bins.copy()
     fill = np.bincount(bins, lengths).astype(np.int64)
     least = -(-int(lengths.sum()) // capacity)
-    while np.count_nonzero(fill) > least:
-        victim = int(np.where(fill > 0, fill, capacity + 1).argmin())
-        before = bins.copy(), fill.copy()
-        while fill[victim] and _improve(lengths, bins, fill, victim, capacity):
-            pass
-        if fill[victim]:
-            return before[0]
+    for _ in range(STEPS):
+        if np.count_nonzero(fill) <= least:
+            break
+        emptiest = np.flatnonzero((fill > 0) & (fill < capacity))
+        emptiest = emptiest[np.argsort(fill[emptiest], kind="stable")][:SOURCES]
+        if not any(_improve(lengths, bins, fill, int(k), capacity) for k in emptiest):
+            break
     return bins
 
 
 def _improve(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, victim: int, capacity: int) -> bool:
     """One step that takes tokens out of the victim: a move, else an exchange for one or for two documents."""
-    open_bins = np.where((fill > 0) & (fill < capacity), capacity - fill, 0)
+    open_bins = np.where((fill >= fill[victim]) & (fill < capacity), capacity - fill, 0)
     open_bins[victim] = 0
     own = np.flatnonzero(bins == victim)
     own = own[np.argsort(-lengths[own])]
