@@ -4,8 +4,8 @@ Each function takes a SparkSession and the folder holding the landed parquet
 tables (``bronze_patient``, ``bronze_encounter``, ``bronze_observation``,
 ``bronze_condition``, ``ingest_log``, ``fhir_pages``) and returns a
 DataFrame. Jobs that keep state (histories, gold tables, archives, stream
-checkpoints) keep it in a lake folder private to the input folder and the
-Spark application, under the root named by ``spark.clinlake.lakeRoot`` or,
+checkpoints) keep it in a lake folder of the input folder, where the
+next application continues it, under the root named by ``spark.clinlake.lakeRoot`` or,
 when unset, the cluster's checkpoint folder.
 """
 
@@ -26,7 +26,7 @@ from clinlake.plans import gold as gold_job
 from clinlake.plans.daily import run_daily
 from clinlake.plans.ingestion import run_ingestion, seed_from_landed
 from clinlake.plans.lake import Lake
-from clinlake.plans.silver import advance_table, run_silver
+from clinlake.plans.silver import newest_extraction_date, refresh_table, run_silver
 from clinlake.session import lake_for_source, use_utc
 from clinlake.sources import archive as ar
 from clinlake.sources import pages as pg
@@ -55,9 +55,6 @@ INVENTORY_TABLES = (
     "gold_patient_summary",
 )
 
-# Lakes brought up to date with their read-only input folder in this process.
-_CURRENT: set[tuple[str, str]] = set()
-
 
 def _start(spark: SparkSession) -> None:
     use_utc(spark)
@@ -85,10 +82,7 @@ def history(spark: SparkSession, source_dir: str, spec: ResourceSpec) -> DataFra
     place when the landed input has runs it has not applied yet."""
     _start(spark)
     lake = landed_lake(spark, source_dir)
-    marker = (lake.root, spec.resource)
-    if marker not in _CURRENT:
-        advance_table(lake, spec, _flat(spark, source_dir, spec))
-        _CURRENT.add(marker)
+    refresh_table(lake, spec, _bronze(spark, source_dir, spec))
     return lake.require_history(spec)
 
 
@@ -103,12 +97,6 @@ def _run_date(spark: SparkSession, source_dir: str) -> Column:
     return F.lit(newest_extraction_date(bronze)).cast("date")
 
 
-def newest_extraction_date(bronze: DataFrame):
-    """UTC date of the newest extraction: one value, computed once."""
-    newest = bronze.agg(F.max("extraction_timestamp")).first()[0]
-    return None if newest is None else newest.date()
-
-
 def _gold_patient_df(spark, source_dir) -> DataFrame:
     return g.gold_patient(_current(spark, source_dir, PATIENT), _run_date(spark, source_dir))
 
@@ -267,9 +255,7 @@ def build_silver_history(spark, source_dir):
     """Build (or continue) the four histories and report version counts."""
     _start(spark)
     lake = landed_lake(spark, source_dir)
-    counts = run_silver(lake, _all_bronze(spark, source_dir))
-    _CURRENT.update((lake.root, r) for r in RESOURCE_TYPES)
-    return counts
+    return run_silver(lake, _all_bronze(spark, source_dir))
 
 
 def scd2_run_changes(spark, source_dir):
@@ -284,7 +270,7 @@ def scd2_run_changes(spark, source_dir):
 
 def scd2_last_run_detect(spark, source_dir):
     _start(spark)
-    return _union([h.last_run_detect(_flat(spark, source_dir, s), s) for s in SPECS.values()])
+    return _union([h.last_run_detect(_bronze(spark, source_dir, s), _flat(spark, source_dir, s), s) for s in SPECS.values()])
 
 
 def silver_quality(spark, source_dir):
@@ -557,6 +543,33 @@ def approx_value_quantiles(spark, source_dir):
     return an.approx_value_quantiles(_gold_observation_df(spark, source_dir))
 
 
+def encounter_readmissions(spark, source_dir):
+    return an.encounter_readmissions(_gold_encounter_df(spark, source_dir))
+
+
+def observation_trend(spark, source_dir):
+    return an.observation_trend(_gold_observation_df(spark, source_dir))
+
+
+def daily_census(spark, source_dir):
+    """Encounters in care on each day that the landed encounters cover."""
+    extracted = F.col("extraction_timestamp")
+    days = _bronze(spark, source_dir, ENCOUNTER).agg(
+        F.to_date(F.min(extracted)).alias("first_day"), F.to_date(F.max(extracted)).alias("last_day")
+    )
+    return an.daily_census(_gold_encounter_df(spark, source_dir), days)
+
+
+def bronze_partition_profile(spark, source_dir):
+    _start(spark)
+    return _union(
+        [
+            br.partition_profile(df, SPECS[r].bronze_table)
+            for r, df in _all_bronze(spark, source_dir).items()
+        ]
+    )
+
+
 # The whole daily run ------------------------------------------------------------
 
 

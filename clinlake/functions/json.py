@@ -148,15 +148,12 @@ def parse_json_columns(
 def is_valid_json(text: Column) -> Column:
     """True when ``text`` is syntactically valid JSON, NULL when it is NULL.
 
-    Objects and arrays are checked without rendering them back to text.
+    The parser stops where a document ends. As the first of two elements of an
+    array, a valid text leaves exactly the second one after it, so anything
+    that follows the document shows.
     """
-    trimmed = F.ltrim(text)
-    return (
-        F.when(text.isNull(), F.lit(None).cast("boolean"))
-        .when(trimmed.startswith("{"), F.json_object_keys(text).isNotNull())
-        .when(trimmed.startswith("["), F.json_array_length(text).isNotNull())
-        .otherwise(F.get_json_object(text, "$").isNotNull())
-    )
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.when(text.isNotNull(), F.coalesce(elements == 2, F.lit(False)))
 
 
 def json_field_map(text: Column) -> Column:

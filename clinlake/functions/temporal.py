@@ -20,8 +20,9 @@ def leading_date(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """Instant from ISO date-time text: honours ``Z`` or ``±hh:mm``, reads
-    text without an offset as UTC and a bare date as midnight UTC."""
-    return F.try_to_timestamp(text)
+    text without an offset as UTC and a bare date as midnight UTC. Text that
+    doesn't begin with a year, such as a bare time of day, gives NULL."""
+    return F.when(text.rlike(r"^\s*[0-9]{4}(?:-|\s*$)"), F.try_to_timestamp(text))
 
 
 def utc_date(instant: Column) -> Column:

@@ -43,6 +43,11 @@ def reference_form(reference: Column) -> Column:
     )
 
 
+def server_key(base_url: Column) -> Column:
+    """A base URL as a name for partitions, different for each URL."""
+    return F.url_encode(base_url)
+
+
 def url_host(url: Column) -> Column:
     """Text of a URL between ``://`` and the next ``/``."""
     return F.regexp_extract(url, r"://([^/]*)", 1)

@@ -4,7 +4,7 @@ facts is folded map-side instead of landing whole in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import reference_form
@@ -153,3 +153,81 @@ def approx_value_quantiles(observations: DataFrame, accuracy: int = 10000) -> Da
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+#: Encounters of these statuses did not take place.
+NOT_HELD = ("planned", "cancelled", "entered-in-error")
+READMISSION_SECONDS = 30 * 24 * 3600
+
+
+def _held(encounters: DataFrame) -> DataFrame:
+    held = F.col("encounter_status").isNull() | ~F.col("encounter_status").isin(*NOT_HELD)
+    return encounters.filter(held & F.col("encounter_start").isNotNull())
+
+
+def encounter_readmissions(encounters: DataFrame) -> DataFrame:
+    """Per class, encounters that start within 30 days of the end of an
+    earlier encounter of the same patient.
+
+    Starts and ends of a patient form one sequence, so the latest earlier end
+    is a running maximum and encounters are never paired. An end sorts before
+    the starts of its instant, unless its own encounter began then too."""
+    rows = _held(encounters).filter(F.col("patient_id").isNotNull())
+    start, end = F.col("encounter_start"), F.col("encounter_end")
+    no_end = F.lit(None).cast("timestamp")
+    starts = rows.select("patient_id", "encounter_class", start.alias("at"), F.lit(1).alias("turn"), no_end.alias("ended"))
+    ends = rows.filter(end >= start).select(
+        "patient_id", "encounter_class", end.alias("at"), F.when(end > start, 0).otherwise(2).alias("turn"), end.alias("ended")
+    )
+    before = Window.partitionBy("patient_id").orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, -1)
+    last_end = starts.unionByName(ends).withColumn("last_end", F.max("ended").over(before)).filter("turn = 1")
+    gap = F.unix_micros("at") - F.unix_micros("last_end")
+    return last_end.groupBy("encounter_class").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.count_if(gap <= READMISSION_SECONDS * 1_000_000).alias("readmissions"),
+    ).withColumn("readmission_rate", F.col("readmissions") / F.col("encounters"))
+
+
+def observation_trend(observations: DataFrame) -> DataFrame:
+    """Each numeric observation beside the one before it of the same patient
+    and code. Values in different units have no difference."""
+    needed = ["patient_id", "observation_code", "observation_effective", "observation_value_numeric"]
+    status = F.col("observation_status")
+    rows = observations.dropna(subset=needed).filter(status.isNull() | (status != "entered-in-error"))
+    series = Window.partitionBy("patient_id", "observation_code").orderBy("observation_effective", "observation_id")
+    value, unit = F.col("observation_value_numeric"), F.col("observation_unit")
+    same_unit = unit.eqNullSafe(F.lag(unit).over(series))
+    seconds = F.unix_timestamp("observation_effective") - F.unix_timestamp(F.lag("observation_effective").over(series))
+    return rows.select(
+        "observation_id",
+        "patient_id",
+        "observation_code",
+        "observation_effective",
+        "observation_unit",
+        value.alias("value"),
+        F.lag("observation_id").over(series).alias("previous_observation_id"),
+        F.lag("observation_effective").over(series).alias("previous_effective"),
+        F.lag(value).over(series).alias("previous_value"),
+        F.when(same_unit, value - F.lag(value).over(series)).alias("value_change"),
+        seconds.alias("seconds_between"),
+    )
+
+
+def daily_census(encounters: DataFrame, days: DataFrame) -> DataFrame:
+    """Encounters and patients in care on each day, per class. ``days`` has
+    one row with ``first_day`` and ``last_day``. An encounter without an end
+    lasts until the last day, unless it is finished."""
+    start, end = F.col("encounter_start"), F.col("encounter_end")
+    finished = F.coalesce(F.col("encounter_status") == "finished", F.lit(False))
+    until = F.when(end.isNotNull(), F.to_date(end)).when(finished, F.col("encounter_date")).otherwise(F.col("last_day"))
+    spans = (
+        _held(encounters)
+        .filter(end.isNull() | (end >= start))
+        .crossJoin(F.broadcast(days))  # one row
+        .select("encounter_class", "patient_id", F.greatest("encounter_date", "first_day").alias("a"), F.least(until, F.col("last_day")).alias("b"))
+        .filter("a <= b")
+    )
+    each = spans.select("encounter_class", "patient_id", F.explode(F.sequence("a", "b")).alias("census_date"))
+    return each.groupBy("census_date", "encounter_class").agg(
+        F.count(F.lit(1)).alias("encounters"), F.count_distinct("patient_id").alias("patients")
+    )

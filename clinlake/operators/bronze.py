@@ -161,3 +161,13 @@ def patient_fact_load(flat_facts: Mapping[str, DataFrame], n: int = 20) -> DataF
             (F.col("total_rows") / grand_total).alias("share"),
         )
     )
+
+
+def partition_profile(bronze: DataFrame, table_name: str) -> DataFrame:
+    """Rows, characters of JSON and distinct ids of each ingestion date, to
+    size partitions and shuffles."""
+    return bronze.groupBy("ingestion_date").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum(F.length("resource_json")).cast("bigint").alias("json_chars"),
+        F.count_distinct("resource_id").alias("resource_ids"),
+    ).select(F.lit(table_name).alias("table_name"), "ingestion_date", "row_count", "json_chars", "resource_ids")

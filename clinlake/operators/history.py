@@ -49,7 +49,9 @@ def history_watermark(history: DataFrame | None):
     Runs after it are (re)applied; reapplying a complete run changes nothing."""
     if history is None:
         return None
-    return history.agg(F.max("created_timestamp")).first()[0]
+    # As microseconds, which no time zone of the driver can shift.
+    micros = history.agg(F.unix_micros(F.max("created_timestamp"))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
 
 
 def _seeds(history: DataFrame, spec: ResourceSpec, watermark) -> DataFrame:
@@ -58,7 +60,7 @@ def _seeds(history: DataFrame, spec: ResourceSpec, watermark) -> DataFrame:
     # Two scans: the current partition, and only the closed versions
     # updated after the watermark (pushed down to the file scan).
     candidates = history.filter(F.col("is_current")).unionByName(
-        history.filter(~F.col("is_current") & (F.col("updated_timestamp") > F.lit(watermark)))
+        history.filter(~F.col("is_current") & (F.col("updated_timestamp") > watermark))
     )
     latest = candidates.groupBy(spec.key).agg(
         F.max(
@@ -88,7 +90,7 @@ def advance_history(
     """
     watermark = history_watermark(history)
     if watermark is not None:
-        flat = flat.filter(F.col("extraction_timestamp") > F.lit(watermark))
+        flat = flat.filter(F.col("extraction_timestamp") > watermark)
     winners = run_winners(flat, spec)
     payload = [c for c in spec.flat_columns if c != spec.key]
     seq = winners.select(
@@ -227,11 +229,12 @@ def run_changes(history: DataFrame, runs: DataFrame, spec: ResourceSpec) -> Data
     )
 
 
-def last_run_detect(flat: DataFrame, spec: ResourceSpec) -> DataFrame:
+def last_run_detect(bronze: DataFrame, flat: DataFrame, spec: ResourceSpec) -> DataFrame:
     """Every source key of the last run classified against the current
-    history after the run before it: new, changed or unchanged."""
+    history after the run before it: new, changed or unchanged. The last run
+    is the newest of ``bronze``, even if it landed no row with an id."""
     winners = run_winners(flat, spec)
-    last_run = flat.select(F.max("extraction_timestamp")).scalar()
+    last_run = bronze.select(F.max("extraction_timestamp")).scalar()
     per_key = winners.groupBy(spec.key).agg(
         F.max(F.struct("extraction_timestamp", "record_hash")).alias("src"),
         F.max(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinlake.plans.gold import run_gold
 from clinlake.plans.ingestion import run_ingestion
 from clinlake.plans.lake import Lake
-from clinlake.plans.silver import run_silver
+from clinlake.plans.silver import newest_extraction_date, run_silver
 from clinlake.specs import RESOURCE_TYPES
 
 
@@ -33,8 +33,6 @@ def run_daily(lake: Lake, pages: DataFrame) -> DataFrame:
     except Exception as exc:
         raise StageFailed("silver", exc) from exc
     try:
-        newest = bronze["Patient"].agg(F.max("extraction_timestamp")).first()[0]
-        as_of = F.lit(newest.date() if newest is not None else None).cast("date")
-        return run_gold(lake, as_of)
+        return run_gold(lake, F.lit(newest_extraction_date(bronze["Patient"])).cast("date"))
     except Exception as exc:
         raise StageFailed("gold", exc) from exc

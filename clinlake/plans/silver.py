@@ -15,8 +15,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinlake.functions.text import url_host
 from clinlake.operators.flatten import flatten
-from clinlake.operators.history import advance_history, apply_step, version_counts
+from clinlake.operators.history import (
+    advance_history,
+    apply_step,
+    history_watermark,
+    replay_history,
+    version_counts,
+)
 from clinlake.plans.lake import Lake
 from clinlake.specs import SPECS, ResourceSpec
 
@@ -65,12 +72,64 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
     return opened
 
 
+def landings(bronze: DataFrame) -> DataFrame:
+    """Landed rows per extraction and server: what a silver run has to have seen."""
+    return bronze.groupBy("extraction_timestamp", url_host(F.col("api_url_or_params")).alias("server")).agg(
+        F.count(F.lit(1)).alias("landed_rows")
+    )
+
+
+def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame) -> None:
+    """Bring one history up to date with every landed row of ``bronze``.
+
+    The landings that a history has applied are recorded beside it. Newer runs
+    continue the history. When a landing arrives late, behind a run already
+    applied, the keys it holds are replayed from all their rows, so the result
+    never depends on the order of arrival. Without new landings nothing is
+    written. The record follows the history: a run stopped between the two is
+    applied again, which changes nothing.
+    """
+    record = f"{spec.silver_table}_landings"
+    landed = landings(bronze)
+    history = lake.history(spec)
+    if history is not None:
+        pending = landed.join(lake.read(record), landed.columns, "left_anti") if lake.exists(record) else landed
+        watermark = history_watermark(history)
+        late = F.lit(False) if watermark is None else F.col("extraction_timestamp") <= watermark
+        n, n_late = pending.agg(F.count(F.lit(1)), F.count_if(late)).first()
+        if n == 0:
+            return
+        if n_late:
+            replay_keys(lake, spec, bronze, pending)
+        else:
+            advance_table(lake, spec, flatten(bronze, spec))
+    else:
+        advance_table(lake, spec, flatten(bronze, spec))
+    landed.write.mode("overwrite").parquet(lake.path(record))
+
+
+def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, pending: DataFrame) -> None:
+    """Rebuild the versions of every key that the pending landings hold; other keys keep theirs."""
+    server = url_host(F.col("api_url_or_params"))
+    of_pending = bronze.withColumn("server", server).join(pending, ["extraction_timestamp", "server"], "left_semi")
+    keys_path = lake.scratch(f"{spec.silver_table}_keys")
+    flatten(of_pending.select(bronze.columns), spec).select(spec.key).distinct().write.parquet(keys_path)
+    keys = lake.spark.read.parquet(keys_path)
+    versions = replay_history(flatten(bronze, spec).join(keys, spec.key, "left_semi"), spec)
+    kept = lake.require_history(spec).join(keys, spec.key, "left_anti")
+    next_path = lake.scratch(f"{spec.silver_table}_next")
+    columns = list(spec.history_columns)
+    kept.select(*columns).unionByName(versions.select(*columns)).write.partitionBy(*HISTORY_PARTITIONS).parquet(next_path)
+    write_history(lake, spec, lake.spark.read.schema(spec.history_schema).parquet(next_path))
+    lake.drop_scratch(next_path)
+    lake.drop_scratch(keys_path)
+
+
 def run_silver(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Advance the history of every resource in ``bronze`` (resource name ->
     bronze table) and return version counts per history table."""
     def advance(resource: str) -> None:
-        spec = SPECS[resource]
-        advance_table(lake, spec, flatten(bronze[resource], spec))
+        refresh_table(lake, SPECS[resource], bronze[resource])
 
     # The histories are independent: their jobs run side by side, so small
     # tables do not wait behind the largest one.
@@ -85,9 +144,6 @@ def run_silver(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def history_after(lake: Lake, spec: ResourceSpec) -> DataFrame:
-    return lake.require_history(spec)
-
-
-def newest_extraction(bronze: DataFrame):
-    return bronze.agg(F.max("extraction_timestamp")).first()[0]
+def newest_extraction_date(bronze: DataFrame):
+    """UTC date of the newest extraction, the date at which ages are taken."""
+    return bronze.agg(F.to_date(F.max("extraction_timestamp"))).first()[0]

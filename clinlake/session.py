@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -40,9 +39,7 @@ def lake_base(spark: SparkSession) -> str:
 
 
 def lake_for_source(spark: SparkSession, source_dir: str, scope: str) -> str:
-    """Lake folder for one input folder and scope, private to this Spark
-    application so that separate applications never continue each other's
-    tables by accident."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    app = _conf(spark, "spark.app.id") or "app"
-    return f"{lake_base(spark)}/{app}/{digest}/{scope}"
+    """Lake folder for one input folder and scope. Every application that
+    names the input folder alike finds the same one and continues its tables."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{lake_base(spark)}/{digest}/{scope}"

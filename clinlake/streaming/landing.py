@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.functions.text import url_host
+from clinlake.functions.text import server_key
 from clinlake.sources.pages import (
     CHAIN_KEY,
     INVALID_BODY_ERROR,
@@ -95,7 +95,7 @@ def _as_chains(decided: DataFrame) -> DataFrame:
 
 def _archive_rows(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("body").isNotNull()).select(
-        url_host(F.col("base_url")).alias("server"),
+        server_key(F.col("base_url")).alias("server"),
         "resource",
         F.to_date("run_ts").alias("run_date"),
         "base_url",
@@ -136,7 +136,7 @@ def run_land_pages(spark: SparkSession, pages_stream: DataFrame, root: str) -> D
         # Decided chains are few (one per server, type and run): their
         # archive partitions are listed so that only those are read.
         wanted = [
-            (url_host(F.lit(r.base_url)), r.resource, r.run_date)
+            (server_key(F.lit(r.base_url)), r.resource, r.run_date)
             for r in ok.select("base_url", "resource", F.to_date("run_ts").alias("run_date"))
             .distinct()
             .collect()

@@ -140,7 +140,7 @@ def test_run_changes_and_last_run_match_replay(spark, odd, resource):
     last = all_runs[-1]
     source = _winner(rows, spec)
     target = _winner([r for r in rows if r["extraction_timestamp"] < last], spec)
-    detected = {r.resource_id: r for r in last_run_detect(flat, spec).collect()}
+    detected = {r.resource_id: r for r in last_run_detect(flat, flat, spec).collect()}
     assert set(detected) == set(source)
     for k, r in source.items():
         s_hash = ref.row_hash(r, spec)
