@@ -186,7 +186,7 @@ def execution_log_from_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     path = lake.path(f"runs/{lake.new_run_id()}")
     rows.write.parquet(path)
     written = spark.read.parquet(path)
-    append_evolving(spark, written, "ingest_log", lake.path("ingest_log"))
+    append_evolving(spark, written, lake.table("ingest_log"), lake.path("ingest_log"))
     return written
 
 

@@ -1,19 +1,25 @@
 """Physical layout of one lake: every table is a parquet folder under the
-lake root, registered in the session catalog under its own name.
+lake root, registered in a catalog schema that belongs to this lake alone.
 
 Bronze tables are partitioned by ``ingestion_date`` so that an incremental
 silver run reads one partition; histories are partitioned by ``is_current``
 so that gold reads only current versions.
+
+A history is replaced by writing the next one to the other of two folders. The
+newest folder with a completed write is the history, so a run stopped at any
+point leaves the present one in place.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.sources.tables import (
     MissingTableError,
+    completed_at,
     path_exists,
     register,
     remove_own_path,
@@ -30,6 +36,12 @@ class Lake:
         self.root = root.rstrip("/")
         self._run_id = uuid.uuid4().hex[:12]
         self._scratch: list[str] = []
+        self.schema = "lake_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
+
+    def table(self, name: str) -> str:
+        """Catalog name of a table or view of this lake."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.schema}")
+        return f"{self.schema}.{name}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -54,18 +66,33 @@ class Lake:
     def read_bronze(self, name: str) -> DataFrame:
         return self.read(name, BRONZE_PARTITIONS, BRONZE_SCHEMA)
 
-    def register(self, name: str, schema, partition_by=()) -> None:
-        register(self.spark, name, self.path(name), schema, partition_by)
+    def register(self, name: str, schema, partition_by=(), path: str | None = None) -> None:
+        register(self.spark, self.table(name), path or self.path(name), schema, partition_by)
 
     # Histories -----------------------------------------------------------
 
+    def _history_folders(self, spec: ResourceSpec) -> list[str]:
+        return [self.path(f"{spec.silver_table}/{side}") for side in ("a", "b")]
+
+    def history_path(self, spec: ResourceSpec) -> str | None:
+        """Folder of the newest completely written history of ``spec``."""
+        written = {path: completed_at(self.spark, path) for path in self._history_folders(spec)}
+        complete = [path for path, at in written.items() if at is not None]
+        return max(complete, key=written.get, default=None)
+
+    def next_history_path(self, spec: ResourceSpec) -> str:
+        """Folder for the next history, which is not that of the present one."""
+        present = self.history_path(spec)
+        return next(path for path in self._history_folders(spec) if path != present)
+
     def history(self, spec: ResourceSpec) -> DataFrame | None:
         """The stored history of ``spec``, columns in table order, or None
         when there is none yet."""
-        if not self.exists(spec.silver_table):
+        path = self.history_path(spec)
+        if path is None:
             return None
         # An explicit schema types the is_current partition as boolean.
-        stored = self.spark.read.schema(spec.history_schema).parquet(self.path(spec.silver_table))
+        stored = self.spark.read.schema(spec.history_schema).parquet(path)
         return stored.select(*spec.history_columns)
 
     def require_history(self, spec: ResourceSpec) -> DataFrame:

@@ -2,8 +2,8 @@
 history per resource.
 
 Parquet tables cannot be merged in place, so a run that changes anything
-materialises its change set once in a scratch folder, counts it, writes the
-next history to a second scratch folder and only then replaces the table.
+materialises its change set once in a scratch folder, counts it, and writes the
+next history beside the present one, which it replaces when complete.
 A run whose change set is empty writes nothing.
 """
 
@@ -31,13 +31,16 @@ HISTORY_PARTITIONS = ("is_current",)
 
 
 def write_history(lake: Lake, spec: ResourceSpec, history: DataFrame) -> None:
+    """Replace the history of ``spec``. ``history`` may read the present one."""
+    path = lake.next_history_path(spec)
     (
         history.select(*spec.history_columns)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*HISTORY_PARTITIONS)
-        .parquet(lake.path(spec.silver_table))
+        .parquet(path)
     )
-    lake.register(spec.silver_table, spec.history_schema, HISTORY_PARTITIONS)
+    lake.register(spec.silver_table, spec.history_schema, HISTORY_PARTITIONS, path)
 
 
 def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
@@ -60,14 +63,7 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
         lake.drop_scratch(delta_path)
         return 0
     closings = spark.read.parquet(delta_path + "/closed")
-    next_path = lake.scratch(f"{spec.silver_table}_next")
-    (
-        apply_step(history, new_versions, closings, spec)
-        .write.partitionBy(*HISTORY_PARTITIONS)
-        .parquet(next_path)
-    )
-    write_history(lake, spec, spark.read.schema(spec.history_schema).parquet(next_path))
-    lake.drop_scratch(next_path)
+    write_history(lake, spec, apply_step(history, new_versions, closings, spec))
     lake.drop_scratch(delta_path)
     return opened
 
@@ -117,11 +113,8 @@ def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, pending: Data
     keys = lake.spark.read.parquet(keys_path)
     versions = replay_history(flatten(bronze, spec).join(keys, spec.key, "left_semi"), spec)
     kept = lake.require_history(spec).join(keys, spec.key, "left_anti")
-    next_path = lake.scratch(f"{spec.silver_table}_next")
     columns = list(spec.history_columns)
-    kept.select(*columns).unionByName(versions.select(*columns)).write.partitionBy(*HISTORY_PARTITIONS).parquet(next_path)
-    write_history(lake, spec, lake.spark.read.schema(spec.history_schema).parquet(next_path))
-    lake.drop_scratch(next_path)
+    write_history(lake, spec, kept.select(*columns).unionByName(versions.select(*columns)))
     lake.drop_scratch(keys_path)
 
 

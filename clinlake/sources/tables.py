@@ -50,10 +50,14 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_lake_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if not path_exists(spark, path):
-        raise MissingTableError(f"table {name} not found at {path}")
-    return spark.read.parquet(path)
+def completed_at(spark: SparkSession, path: str) -> int | None:
+    """When the last write to a folder was completed, in milliseconds; None if it never was."""
+    fs, marker = _fs_path(spark, f"{path}/_SUCCESS")
+    return fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else None
+
+
+def _quoted(name: str) -> str:
+    return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def stored_schema(
@@ -74,23 +78,15 @@ def register(
     schema: StructType,
     partition_by: Iterable[str] = (),
 ) -> None:
-    """(Re-)register a parquet folder under ``name`` in the session catalog
-    with an explicit schema, and discover its existing partitions."""
+    """(Re-)register a parquet folder under ``name`` (``schema.table``) in the
+    session catalog with explicit columns, and discover its existing partitions."""
     partition_by = list(partition_by)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet{parts} LOCATION '{path}'")
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
+    spark.sql(f"CREATE TABLE {_quoted(name)} ({columns}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
-        spark.sql(f"ALTER TABLE `{name}` RECOVER PARTITIONS")
-
-
-def ensure_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
-    """Create an empty typed table at ``path`` only when it is absent."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-    if not spark.catalog.tableExists(name):
-        register(spark, name, path, schema)
+        spark.sql(f"ALTER TABLE {_quoted(name)} RECOVER PARTITIONS")
 
 
 def append_evolving(
@@ -111,15 +107,14 @@ def append_evolving(
         ordered.write.partitionBy(*partition_by).mode("append").parquet(path)
         register(spark, name, path, ordered.schema, partition_by)
         return
-    # Several lakes may share table names in one session: always point the
-    # name at this path before inserting through it.
+    # The catalog may be new or know an older state of the folder.
     register(spark, name, path, stored_schema(spark, path, partition_by, ordered.schema), partition_by)
     table_fields = spark.table(name).schema.fields
     known = {f.name for f in table_fields}
     added = [f for f in batch.schema.fields if f.name not in known]
     if added:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE `{name}` ADD COLUMNS ({columns})")
+        spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
     target = spark.table(name).schema
     batch_cols = set(batch.columns)
     aligned = batch.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinlake.sources.tables import path_exists
 
@@ -33,7 +34,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> No
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     reader = spark.read

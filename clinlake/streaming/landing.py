@@ -117,7 +117,8 @@ def run_land_pages(spark: SparkSession, pages_stream: DataFrame, root: str) -> D
     log = f"{root}/ingest_log"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_archive_rows(batch), archive, batch_id, *ARCHIVE_PARTITIONS)
+        archived = _archive_rows(batch)
+        write_batch(archived, archive, batch_id, *ARCHIVE_PARTITIONS)
         prev_path = f"{state}/batch_id={batch_id - 1}"
         prev = (
             spark.read.schema(STATE_DDL).parquet(prev_path)
@@ -132,26 +133,15 @@ def run_land_pages(spark: SparkSession, pages_stream: DataFrame, root: str) -> D
         folded = spark.read.parquet(f"{state}_all/batch_id={batch_id}")
         write_batch(folded.filter(~F.col("decided")).drop("decided"), state, batch_id)
         decided = _as_chains(folded.filter(F.col("decided")))
-        ok = decided.filter(F.col("status") == "SUCCESS").select(*CHAIN_KEY)
-        # Decided chains are few (one per server, type and run): their
-        # archive partitions are listed so that only those are read.
-        wanted = [
-            (server_key(F.lit(r.base_url)), r.resource, r.run_date)
-            for r in ok.select("base_url", "resource", F.to_date("run_ts").alias("run_date"))
-            .distinct()
-            .collect()
-        ]
-        stored = spark.read.parquet(archive).filter(F.col("batch_id") <= batch_id)
-        if wanted:
-            partition = F.lit(False)
-            for host, resource, run_date in wanted:
-                partition = partition | (
-                    (F.col("server") == host)
-                    & (F.col("resource") == resource)
-                    & (F.col("run_date") == F.lit(run_date))
-                )
-            stored = stored.filter(partition)
-        pages = stored.join(ok, list(CHAIN_KEY), "left_semi").withColumn(
+        # The partition columns take part in the join, so only the archive
+        # partitions of decided chains are read.
+        ok = decided.filter(F.col("status") == "SUCCESS").select(
+            *CHAIN_KEY, server_key(F.col("base_url")).alias("server"), F.to_date("run_ts").alias("run_date")
+        )
+        # With explicit columns an archive without any page yet reads as empty.
+        columns = archived.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
+        stored = spark.read.schema(columns).parquet(archive).filter(F.col("batch_id") <= batch_id)
+        pages = stored.join(ok, [*CHAIN_KEY, "server", "run_date"], "left_semi").withColumn(
             "error", F.lit(None).cast("string")
         )
         write_batch(landing_rows(pages, decided), landed, batch_id, "target_table")
@@ -159,9 +149,10 @@ def run_land_pages(spark: SparkSession, pages_stream: DataFrame, root: str) -> D
 
     writer = pages_stream.writeStream.foreachBatch(sink)
     run_until_caught_up(writer, f"{root}/checkpoint")
-    rows = read_batches(spark, landed)
+    nothing = landing_rows(spark.createDataFrame([], pages_stream.schema))
+    rows = read_batches(spark, landed, nothing.schema)
     if rows is None:
-        return landing_rows(pages_stream.sparkSession.createDataFrame([], pages_stream.schema))
+        return nothing
     return rows.select(
         "target_table",
         "resource_id",

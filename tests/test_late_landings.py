@@ -9,8 +9,9 @@ from clinlake.functions.json import is_valid_json
 from clinlake.functions.temporal import parse_instant
 from clinlake.operators.flatten import flatten
 from clinlake.operators.history import replay_history
+from clinlake.plans.gold import publish
 from clinlake.plans.lake import Lake
-from clinlake.plans.silver import refresh_table
+from clinlake.plans.silver import refresh_table, write_history
 from clinlake.sources.archive import archive_pages, list_archive
 from clinlake.sources.pages import bundle_entries
 from clinlake.sources.tables import read_landed
@@ -42,6 +43,26 @@ def test_late_runs_and_servers_give_the_full_history(spark, sf001, folder):
     assert sorted(lake.require_history(PATIENT).inputFiles()) == files
 
 
+def test_a_stopped_write_leaves_the_history_in_place(spark, sf001, folder):
+    lake = Lake(spark, folder)
+    refresh_table(lake, PATIENT, read_landed(spark, sf001, PATIENT.bronze_table))
+    before = rows(lake.require_history(PATIENT))
+    broken = lake.require_history(PATIENT).withColumn(PATIENT.key, F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_history(lake, PATIENT, broken)
+    assert rows(Lake(spark, folder).require_history(PATIENT)) == before
+    write_history(lake, PATIENT, lake.require_history(PATIENT).where("is_current"))
+    assert {r.is_current for r in lake.require_history(PATIENT).collect()} == {True}
+
+
+def test_views_keep_their_rows_when_another_lake_publishes(spark, folder):
+    lakes = [Lake(spark, f"{folder}/{k}") for k in range(2)]
+    for n, lake in enumerate(lakes, 1):
+        publish(lake, "gold_encounter", spark.range(n))
+        spark.sql(f"CREATE OR REPLACE VIEW {lake.table('vw_encounter')} AS SELECT * FROM {lake.table('gold_encounter')}")
+    assert [spark.table(lake.table("vw_encounter")).count() for lake in lakes] == [1, 2]
+
+
 @pytest.mark.parametrize(
     ("text", "valid"),
     [('{"a": [1]}', True), (" [1] ", True), ("3", True), ('{"a": 1} <html>502</html>', False), ('{"a": 1}, 2', False), ("[1]]", False), ('{"a": ', False), ("", False), (None, None)],
