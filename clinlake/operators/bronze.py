@@ -65,26 +65,21 @@ def _last_updated(bronze: DataFrame) -> DataFrame:
 def lookback_overlap(bronze: DataFrame, table_name: str) -> DataFrame:
     """Per extraction: rows landed, distinct versions (id, lastUpdated text)
     and how many of them no earlier extraction had landed."""
-    rows = bronze.groupBy("extraction_timestamp").agg(F.count(F.lit(1)).alias("landed_rows"))
-    versions = (
+    counted = (
         _last_updated(bronze)
-        .filter(F.col("resource_id").isNotNull())
-        .select("resource_id", "last_updated", "extraction_timestamp")
-        .distinct()
-    )
-    first = versions.groupBy("resource_id", "last_updated").agg(
-        F.min("extraction_timestamp").alias("first_extraction")
-    )
-    per_ext = versions.groupBy("extraction_timestamp").agg(
-        F.count(F.lit(1)).alias("distinct_versions")
-    )
-    firsts = first.groupBy(F.col("first_extraction").alias("extraction_timestamp")).agg(
-        F.count(F.lit(1)).alias("first_seen")
+        .groupBy("resource_id", "last_updated", "extraction_timestamp")
+        .agg(F.count(F.lit(1)).alias("landed_rows"))
     )
+    first = F.min("extraction_timestamp").over(Window.partitionBy("resource_id", "last_updated"))
+    is_version = F.col("resource_id").isNotNull() & F.col("extraction_timestamp").isNotNull()
     out = (
-        rows.join(per_ext, "extraction_timestamp", "left")
-        .join(firsts, "extraction_timestamp", "left")
-        .fillna(0, ["distinct_versions", "first_seen"])
+        counted.withColumn("is_first", F.col("extraction_timestamp") == first)
+        .groupBy("extraction_timestamp")
+        .agg(
+            F.sum("landed_rows").alias("landed_rows"),
+            F.count_if(is_version).alias("distinct_versions"),
+            F.count_if(is_version & F.col("is_first")).alias("first_seen"),
+        )
     )
     return out.select(
         F.lit(table_name).alias("table_name"),
@@ -150,7 +145,7 @@ def patient_fact_load(flat_facts: Mapping[str, DataFrame], n: int = 20) -> DataF
     )
     total = sum((F.col(f"{name}_rows") for name in names[1:]), F.col(f"{names[0]}_rows"))
     per_patient = per_patient.withColumn("total_rows", total.cast("bigint"))
-    grand_total = tagged.select(F.count(F.lit(1))).scalar()
+    grand_total = per_patient.select(F.sum("total_rows")).scalar()
     return (
         per_patient.orderBy(F.col("total_rows").desc(), F.col("patient_id").asc())
         .limit(n)
