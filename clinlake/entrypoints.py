@@ -223,7 +223,17 @@ def resource_field_map(spark, source_dir):
 def latest_resource_rows(spark, source_dir):
     _start(spark)
     return _union(
-        [lt.latest_resource_rows(_flat(spark, source_dir, s), s) for s in SPECS.values()]
+        [
+            lt.latest_resource_rows(
+                flatten(
+                    _bronze(spark, source_dir, s),
+                    s,
+                    [s.key, "extraction_timestamp", "resource_last_updated", "source_page"],
+                ),
+                s,
+            )
+            for s in SPECS.values()
+        ]
     )
 
 

@@ -66,13 +66,15 @@ def latest_rows(flat: DataFrame, spec: ResourceSpec) -> DataFrame:
 
 
 def latest_resource_rows(flat: DataFrame, spec: ResourceSpec) -> DataFrame:
-    return latest_rows(flat, spec).select(
-        F.lit(spec.resource).alias("resource_type"),
-        F.col(spec.key).alias("resource_id"),
-        "extraction_timestamp",
-        "resource_last_updated",
-        "source_page",
-        "rows_seen",
+    """Extraction, last-updated text and source page of the winning row per
+    key, plus ``rows_seen``.
+
+    Rows that tie on these three values differ in nothing that is returned, so
+    ``flat`` needs no payload columns."""
+    order = ["extraction_timestamp", "resource_last_updated", "source_page"]
+    best = flat.groupBy(spec.key).agg(F.count(F.lit(1)).alias("rows_seen"), F.max(F.struct(*order)).alias("winner"))
+    return best.select(
+        F.lit(spec.resource).alias("resource_type"), F.col(spec.key).alias("resource_id"), "winner.*", "rows_seen"
     )
 
 
