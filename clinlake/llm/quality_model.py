@@ -106,21 +106,28 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % FOLDS == 0
 
 
-def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _train_in_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The model of all given (text, label) rows, whatever their order, as one row."""
+    found = []
     for batch in batches:
-        found = [np.unique(feature_rows(t), return_counts=True) for t in batch["text"]]
-        yield pd.DataFrame({
-            "label": batch["label"],
-            "rows": [r.astype("<i4").tobytes() for r, _ in found],
-            "counts": [c.astype("<i4").tobytes() for _, c in found],
-        })
+        for text, label in zip(batch["text"], batch["label"], strict=True):
+            rows, counts = np.unique(feature_rows(text), return_counts=True)
+            found.append((int(label), rows.astype("<i4").tobytes(), counts.astype("<i4").tobytes()))
+    examples = []
+    for label, rows, counts in sorted(found):
+        count = np.frombuffer(counts, "<i4").astype(np.float32)
+        if count.size:
+            examples.append((np.frombuffer(rows, "<i4").astype(np.int64), count / count.sum(), label))
+    model = train(examples)
+    yield pd.DataFrame({"weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias]})
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
     """Train on labelled documents outside the held-out fold.
 
     ``labels`` has doc_id and quality (0 or 1; null rows are skipped). At most
-    ``training_rows`` documents take part, so the driver holds a bounded sample.
+    ``training_rows`` documents take part, so one task can hold them. Only the
+    model's weights reach the driver.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
@@ -129,13 +136,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training_rows: int = T
         .limit(training_rows)
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    found = sample.limit(training_rows).mapInPandas(_examples, "label int, rows binary, counts binary").collect()
-    examples = []
-    for label, rows, counts in sorted((r.label, bytes(r.rows), bytes(r.counts)) for r in found):
-        count = np.frombuffer(counts, "<i4").astype(np.float32)
-        if count.size:
-            examples.append((np.frombuffer(rows, "<i4").astype(np.int64), count / count.sum(), label))
-    return train(examples)
+    fitted = sample.limit(training_rows).coalesce(1).mapInPandas(_train_in_task, "weights binary, bias double").collect()
+    return QualityModel(np.frombuffer(fitted[0].weights, "<f4"), fitted[0].bias) if fitted else train([])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
