@@ -170,5 +170,14 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
-    """Pack every row of ``docs``; see :func:`token_pieces` and :func:`pack_pieces` for the columns."""
-    return pack_pieces(token_pieces(docs, tokenizer_file, sequence, with_ids), sequence)
+    """Pack every row of ``docs``; see :func:`token_pieces` and :func:`pack_pieces` for the columns.
+
+    Ids take no part in the packing, so that no task holds those of a whole bucket.
+    """
+    pieces = token_pieces(docs, tokenizer_file, sequence, with_ids)
+    if not with_ids:
+        return pack_pieces(pieces, sequence)
+    # The rows are stored with their numbers, which therefore stay the same for the join.
+    numbered = durable(pieces.withColumn("number", F.monotonically_increasing_id()))
+    places = pack_pieces(numbered.select("number", "length"), sequence).drop("length")
+    return numbered.join(places, "number").drop("number")
