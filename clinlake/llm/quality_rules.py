@@ -107,7 +107,8 @@ def _distances(rows: DataFrame, moments: DataFrame) -> DataFrame:
 
 def _fit(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant moments of each group of vectors."""
-    centre = rows.groupBy("g").agg(*[F.median(a).alias(f"m_{a}") for a in FLOORS])
+    # Approximate medians are near enough to start from, and their buffers don't grow with a group.
+    centre = rows.groupBy("g").agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in FLOORS])
     # The first order of distances is from the medians in units of the floors.
     first = sum((((F.col(a) - F.col(f"m_{a}")) / F.lit(s)) ** 2 for a, s in FLOORS.items()), F.lit(0.0))
     measured = rows.join(centre, "g").withColumn("distance", first).select(*rows.columns, "distance")
