@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import line_dedup, neighbours, packing, personal_data, quality_model, quality_rules, shards, similar_texts, source_mix, tokens
+from clinlake.llm import line_dedup, neighbours, packing, personal_data, quality_model, quality_rules, secret_spans, shards, similar_texts, source_mix, tokens, vector_codes
 
 VOCABULARY = "byte_bpe_50k.json"
 #: Documents with a lower quality score are rejected.
@@ -85,3 +85,18 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_model.score_quality(docs.select("doc_id", "text"), model)
     good = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score", good)
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of every vector, their errors, and a digest of the codebooks."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts per kind of every document, a digest of the rules' spans, and all spans."""
+    found = secret_spans.find_secrets(_table(spark, folder, "documents"), vocabulary_file())
+    count = lambda kind: F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    digest = F.sha2(personal_data.span_text(F.col("rules")), 256).alias("base_sha256")
+    every = secret_spans.all_spans(F.col("rules"), F.col("added"))
+    return found.select("doc_id", *counts, digest, personal_data.span_text(every).alias("spans"))
