@@ -30,7 +30,7 @@ from clinlake.plans.silver import newest_extraction_date, refresh_table, run_sil
 from clinlake.session import lake_for_source, use_utc
 from clinlake.sources import archive as ar
 from clinlake.sources import pages as pg
-from clinlake.sources.tables import read_landed, table_inventory as inventory
+from clinlake.sources.tables import landed_path, read_landed, table_inventory as inventory
 from clinlake.specs import (
     CONDITION,
     ENCOUNTER,
@@ -82,7 +82,7 @@ def history(spark: SparkSession, source_dir: str, spec: ResourceSpec) -> DataFra
     place when the landed input has runs it has not applied yet."""
     _start(spark)
     lake = landed_lake(spark, source_dir)
-    refresh_table(lake, spec, _bronze(spark, source_dir, spec))
+    refresh_table(lake, spec, _bronze(spark, source_dir, spec), landed_path(source_dir, spec.bronze_table))
     return lake.require_history(spec)
 
 
@@ -265,7 +265,7 @@ def build_silver_history(spark, source_dir):
     """Build (or continue) the four histories and report version counts."""
     _start(spark)
     lake = landed_lake(spark, source_dir)
-    return run_silver(lake, _all_bronze(spark, source_dir))
+    return run_silver(lake, _all_bronze(spark, source_dir), {r: landed_path(source_dir, SPECS[r].bronze_table) for r in SPECS})
 
 
 def scd2_run_changes(spark, source_dir):

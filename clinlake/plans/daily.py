@@ -11,7 +11,7 @@ from clinlake.plans.gold import run_gold
 from clinlake.plans.ingestion import run_ingestion
 from clinlake.plans.lake import Lake
 from clinlake.plans.silver import newest_extraction_date, run_silver
-from clinlake.specs import RESOURCE_TYPES
+from clinlake.specs import RESOURCE_TYPES, SPECS
 
 
 class StageFailed(RuntimeError):
@@ -29,7 +29,7 @@ def run_daily(lake: Lake, pages: DataFrame) -> DataFrame:
         raise StageFailed("landing", exc) from exc
     try:
         bronze = {r: lake.read_bronze(f"bronze_{r.lower()}") for r in RESOURCE_TYPES}
-        run_silver(lake, bronze)
+        run_silver(lake, bronze, {r: lake.path(SPECS[r].bronze_table) for r in RESOURCE_TYPES})
     except Exception as exc:
         raise StageFailed("silver", exc) from exc
     try:

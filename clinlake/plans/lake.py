@@ -2,12 +2,9 @@
 lake root, registered in a catalog schema that belongs to this lake alone.
 
 Bronze tables are partitioned by ``ingestion_date`` so that an incremental
-silver run reads one partition; histories are partitioned by ``is_current``
-so that gold reads only current versions.
-
-A history is replaced by writing the next one to the other of two folders. The
-newest folder with a completed write is the history, so a run stopped at any
-point leaves the present one in place.
+silver run reads one partition. Histories are kept in buckets by key, so that a
+run rewrites only the buckets it changes, and split by ``is_current``, so that
+gold reads only current versions.
 """
 
 from __future__ import annotations
@@ -17,9 +14,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinlake.sources.buckets import BucketTable
 from clinlake.sources.tables import (
     MissingTableError,
-    completed_at,
     path_exists,
     register,
     remove_own_path,
@@ -30,8 +27,13 @@ from clinlake.specs import BRONZE_SCHEMA, ResourceSpec
 BRONZE_PARTITIONS = ("ingestion_date",)
 
 
+#: Landed rows for each bucket of a history, about.
+BUCKET_ROWS = 5_000_000
+
+
 class Lake:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_rows: int = BUCKET_ROWS):
+        self.bucket_rows = bucket_rows
         self.spark = spark
         self.root = root.rstrip("/")
         self._run_id = uuid.uuid4().hex[:12]
@@ -71,29 +73,14 @@ class Lake:
 
     # Histories -----------------------------------------------------------
 
-    def _history_folders(self, spec: ResourceSpec) -> list[str]:
-        return [self.path(f"{spec.silver_table}/{side}") for side in ("a", "b")]
-
-    def history_path(self, spec: ResourceSpec) -> str | None:
-        """Folder of the newest completely written history of ``spec``."""
-        written = {path: completed_at(self.spark, path) for path in self._history_folders(spec)}
-        complete = [path for path, at in written.items() if at is not None]
-        return max(complete, key=written.get, default=None)
-
-    def next_history_path(self, spec: ResourceSpec) -> str:
-        """Folder for the next history, which is not that of the present one."""
-        present = self.history_path(spec)
-        return next(path for path in self._history_folders(spec) if path != present)
+    def history_table(self, spec: ResourceSpec) -> BucketTable:
+        return BucketTable(self.spark, self.path(spec.silver_table), spec.history_schema, spec.key, "is_current")
 
     def history(self, spec: ResourceSpec) -> DataFrame | None:
         """The stored history of ``spec``, columns in table order, or None
         when there is none yet."""
-        path = self.history_path(spec)
-        if path is None:
-            return None
-        # An explicit schema types the is_current partition as boolean.
-        stored = self.spark.read.schema(spec.history_schema).parquet(path)
-        return stored.select(*spec.history_columns)
+        table = self.history_table(spec)
+        return table.read() if table.exists() else None
 
     def require_history(self, spec: ResourceSpec) -> DataFrame:
         history = self.history(spec)

@@ -1,10 +1,9 @@
 """Silver job: bronze -> flattened, deduplicated, hashed rows -> type-2
 history per resource.
 
-Parquet tables cannot be merged in place, so a run that changes anything
-materialises its change set once in a scratch folder, counts it, and writes the
-next history beside the present one, which it replaces when complete.
-A run whose change set is empty writes nothing.
+A run materialises its change set once in a scratch folder, counts it, and
+rewrites only the buckets of the history that hold a changed key. A run whose
+change set is empty writes nothing.
 """
 
 from __future__ import annotations
@@ -25,33 +24,34 @@ from clinlake.operators.history import (
     version_counts,
 )
 from clinlake.plans.lake import Lake
+from clinlake.sources.tables import stored_files
 from clinlake.specs import SPECS, ResourceSpec
 
-HISTORY_PARTITIONS = ("is_current",)
+#: A history gets more buckets once it should have this many times as many.
+REGROW = 4
 
 
-def write_history(lake: Lake, spec: ResourceSpec, history: DataFrame) -> None:
-    """Replace the history of ``spec``. ``history`` may read the present one."""
-    path = lake.next_history_path(spec)
-    (
-        history.select(*spec.history_columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*HISTORY_PARTITIONS)
-        .parquet(path)
-    )
-    lake.register(spec.silver_table, spec.history_schema, HISTORY_PARTITIONS, path)
+def write_history(lake: Lake, spec: ResourceSpec, history: DataFrame, changed: list[int] | None = None, buckets: int = 1) -> None:
+    """Replace the history of ``spec``, or what its ``changed`` buckets hold. ``history`` may read the present one."""
+    table = lake.history_table(spec)
+    table.replace(history, changed, buckets)
+    table.register(lake.table(spec.silver_table))
+
 
+def _wanted_buckets(lake: Lake, landed: DataFrame) -> int:
+    rows = landed.agg(F.sum("landed_rows")).first()[0] or 0
+    return 1 << max(0, -(-rows // lake.bucket_rows) - 1).bit_length()
 
-def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
+
+def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame, buckets: int = 1) -> int:
     """Bring one history up to date with ``flat``; returns the number of
     versions opened (0 when nothing was written, -1 for a first load, which
-    is not counted)."""
+    is not counted). ``buckets`` is the number that the history should have by its size."""
     spark = lake.spark
-    history = lake.history(spec)
+    history, table = lake.history(spec), lake.history_table(spec)
     step = advance_history(history, flat, spec)
     if history is None:
-        write_history(lake, spec, step.new_versions)
+        write_history(lake, spec, step.new_versions, buckets=buckets)
         return -1
 
     delta_path = lake.scratch(f"{spec.silver_table}_delta")
@@ -59,11 +59,11 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame) -> int:
     step.closings.write.parquet(delta_path + "/closed")
     new_versions = spark.read.schema(spec.history_schema).parquet(delta_path + "/new")
     opened = new_versions.count()
-    if opened == 0:
-        lake.drop_scratch(delta_path)
-        return 0
-    closings = spark.read.parquet(delta_path + "/closed")
-    write_history(lake, spec, apply_step(history, new_versions, closings, spec))
+    if opened:
+        closings = spark.read.parquet(delta_path + "/closed")
+        # A version closes only where the next one of its key opens.
+        changed = table.changed_buckets(new_versions) if buckets < REGROW * table.buckets() else None
+        write_history(lake, spec, apply_step(table.read(changed), new_versions, closings, spec), changed, buckets)
     lake.drop_scratch(delta_path)
     return opened
 
@@ -75,9 +75,40 @@ def landings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame) -> None:
+def file_landings(lake: Lake, spec: ResourceSpec, source: str) -> DataFrame:
+    """Landings of the bronze table stored at ``source``.
+
+    They are recorded for each file, so every file is read once for them and
+    later runs read only the files that came since.
+    """
+    record = f"{spec.bronze_table}_files"
+    files, known = stored_files(lake.spark, source), None
+    bronze = lake.spark.read.parquet(source)
+    if lake.exists(record):
+        known = lake.read(record)
+        fresh = [r.file_path for r in files.join(known, files.columns, "left_anti").collect()]
+        bronze = bronze.where(F.col("_metadata.file_path").isin(fresh)) if fresh else None
+    if bronze is not None:
+        server = url_host(F.col("api_url_or_params")).alias("server")
+        found = bronze.groupBy(*[F.col(f"_metadata.{c}").alias(c) for c in files.columns], "extraction_timestamp", server)
+        found.agg(F.count(F.lit(1)).alias("landed_rows")).write.mode("append").parquet(lake.path(record))
+        known = lake.read(record)
+    present = known.join(files, files.columns, "left_semi")
+    return present.groupBy("extraction_timestamp", "server").agg(F.sum("landed_rows").alias("landed_rows"))
+
+
+def _state_of_files(lake: Lake, source: str) -> str:
+    """A value that changes with the files of a table."""
+    count, digest = stored_files(lake.spark, source).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{count}:{digest}"
+
+
+def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame, source: str | None = None) -> None:
     """Bring one history up to date with every landed row of ``bronze``.
 
+    ``source`` is the folder of the bronze table, if ``bronze`` is a whole
+    stored table. While its files stay the same, no row is read.
+
     The landings that a history has applied are recorded beside it. Newer runs
     continue the history. When a landing arrives late, behind a run already
     applied, the keys it holds are replayed from all their rows, so the result
@@ -86,22 +117,26 @@ def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame) -> None:
     applied again, which changes nothing.
     """
     record = f"{spec.silver_table}_landings"
-    landed = landings(bronze)
-    history = lake.history(spec)
-    if history is not None:
-        pending = landed.join(lake.read(record), landed.columns, "left_anti") if lake.exists(record) else landed
-        watermark = history_watermark(history)
+    state = _state_of_files(lake, source) if source else None
+    exists, recorded = lake.history_table(spec).exists(), lake.exists(record)
+    if exists and recorded and state:
+        applied = lake.read(record).select("files").first()
+        if applied and applied.files == state:
+            return
+    landed = file_landings(lake, spec, source) if source else landings(bronze)
+    buckets = _wanted_buckets(lake, landed)
+    n, n_late = 1, 0
+    if exists:
+        pending = landed.join(lake.read(record), landed.columns, "left_anti") if recorded else landed
+        watermark = history_watermark(lake.history(spec))
         late = F.lit(False) if watermark is None else F.col("extraction_timestamp") <= watermark
         n, n_late = pending.agg(F.count(F.lit(1)), F.count_if(late)).first()
-        if n == 0:
-            return
-        if n_late:
-            replay_keys(lake, spec, bronze, pending)
-        else:
-            advance_table(lake, spec, flatten(bronze, spec))
-    else:
-        advance_table(lake, spec, flatten(bronze, spec))
-    landed.write.mode("overwrite").parquet(lake.path(record))
+    if n_late:
+        replay_keys(lake, spec, bronze, pending)
+    elif n:
+        advance_table(lake, spec, flatten(bronze, spec), buckets)
+    if n or state:
+        landed.withColumn("files", F.lit(state).cast("string")).coalesce(1).write.mode("overwrite").parquet(lake.path(record))
 
 
 def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, pending: DataFrame) -> None:
@@ -111,18 +146,20 @@ def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, pending: Data
     keys_path = lake.scratch(f"{spec.silver_table}_keys")
     flatten(of_pending.select(bronze.columns), spec).select(spec.key).distinct().write.parquet(keys_path)
     keys = lake.spark.read.parquet(keys_path)
+    table = lake.history_table(spec)
+    changed = table.changed_buckets(keys)
     versions = replay_history(flatten(bronze, spec).join(keys, spec.key, "left_semi"), spec)
-    kept = lake.require_history(spec).join(keys, spec.key, "left_anti")
-    columns = list(spec.history_columns)
-    write_history(lake, spec, kept.select(*columns).unionByName(versions.select(*columns)))
+    kept = table.read(changed).join(keys, spec.key, "left_anti")
+    write_history(lake, spec, kept.unionByName(versions), changed)
     lake.drop_scratch(keys_path)
 
 
-def run_silver(lake: Lake, bronze: Mapping[str, DataFrame]) -> DataFrame:
+def run_silver(lake: Lake, bronze: Mapping[str, DataFrame], sources: Mapping[str, str] | None = None) -> DataFrame:
     """Advance the history of every resource in ``bronze`` (resource name ->
-    bronze table) and return version counts per history table."""
+    bronze table) and return version counts per history table. ``sources`` has
+    the folders of tables that are passed whole."""
     def advance(resource: str) -> None:
-        refresh_table(lake, SPECS[resource], bronze[resource])
+        refresh_table(lake, SPECS[resource], bronze[resource], (sources or {}).get(resource))
 
     # The histories are independent: their jobs run side by side, so small
     # tables do not wait behind the largest one.

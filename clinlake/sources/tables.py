@@ -9,12 +9,16 @@ a first load.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+PARTITIONS_PER_STATEMENT = 500
+
+
 class MissingTableError(RuntimeError):
     """An input table the job needs does not exist."""
 
@@ -50,6 +54,12 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, size and modification time of every file of a table. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
 def completed_at(spark: SparkSession, path: str) -> int | None:
     """When the last write to a folder was completed, in milliseconds; None if it never was."""
     fs, marker = _fs_path(spark, f"{path}/_SUCCESS")
@@ -60,11 +70,24 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _schema_path(path: str) -> str:
+    return f"{path}.schema"
+
+
+def keep_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Keep the schema of a table beside it, as a table without rows."""
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(_schema_path(path))
+
+
 def stored_schema(
     spark: SparkSession, path: str, partition_by: Iterable[str], hint: StructType
 ) -> StructType:
-    """Schema of a parquet folder: data columns from its files (all files'
-    columns merged), partition columns typed as in ``hint``."""
+    """Schema of a parquet folder with its partition columns last, typed as in ``hint``.
+
+    It is kept beside the folder. Only where it isn't yet, the columns of all
+    files are merged."""
+    if completed_at(spark, _schema_path(path)) is not None:
+        return spark.read.parquet(_schema_path(path)).schema
     partition_by = list(partition_by)
     files = spark.read.option("mergeSchema", "true").parquet(path).schema
     data = [f for f in files.fields if f.name not in partition_by]
@@ -77,15 +100,20 @@ def register(
     path: str,
     schema: StructType,
     partition_by: Iterable[str] = (),
+    partitions: Iterable[str] | None = None,
 ) -> None:
     """(Re-)register a parquet folder under ``name`` (``schema.table``) in the
-    session catalog with explicit columns, and discover its existing partitions."""
+    session catalog with explicit columns. The table has the given
+    ``partitions``, such as ``(day='2025-01-06')``, by default all in the folder."""
     partition_by = list(partition_by)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
     spark.sql(f"CREATE TABLE {_quoted(name)} ({columns}) USING parquet{parts} LOCATION '{path}'")
-    if partition_by:
+    if partitions is not None:
+        for some in batched(partitions, PARTITIONS_PER_STATEMENT):
+            spark.sql(f"ALTER TABLE {_quoted(name)} ADD " + " ".join(f"PARTITION {p}" for p in some))
+    elif partition_by:
         spark.sql(f"ALTER TABLE {_quoted(name)} RECOVER PARTITIONS")
 
 
@@ -104,26 +132,21 @@ def append_evolving(
         *[c for c in batch.columns if c not in partition_by], *partition_by
     )
     if not path_exists(spark, path):
+        keep_schema(spark, path, ordered.schema)
         ordered.write.partitionBy(*partition_by).mode("append").parquet(path)
         register(spark, name, path, ordered.schema, partition_by)
         return
-    # The catalog may be new or know an older state of the folder.
-    register(spark, name, path, stored_schema(spark, path, partition_by, ordered.schema), partition_by)
-    table_fields = spark.table(name).schema.fields
-    known = {f.name for f in table_fields}
-    added = [f for f in batch.schema.fields if f.name not in known]
+    stored = stored_schema(spark, path, partition_by, ordered.schema)
+    added = [f for f in ordered.schema.fields if f.name not in stored.names]
     if added:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-        spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({columns})")
-    target = spark.table(name).schema
-    batch_cols = set(batch.columns)
-    aligned = batch.select(
-        [
-            (F.col(f.name) if f.name in batch_cols else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in target.fields
-        ]
+        data = [f for f in stored.fields if f.name not in partition_by]
+        stored = StructType([*data, *added, *[stored[p] for p in partition_by]])
+        keep_schema(spark, path, stored)
+    # A new application's catalog doesn't know the table yet. Inserting adds the batch's partitions to it.
+    if not spark.catalog.tableExists(name) or spark.table(name).schema.names != stored.names:
+        register(spark, name, path, stored, partition_by)
+    aligned = ordered.select(
+        *[(F.col(f.name) if f.name in batch.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in stored.fields]
     )
     aligned.write.mode("append").insertInto(name)
 
