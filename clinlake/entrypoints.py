@@ -11,6 +11,8 @@ when unset, the cluster's checkpoint folder.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,14 @@ from clinlake.operators import history as h
 from clinlake.operators import latest as lt
 from clinlake.operators import quality as q
 from clinlake.operators import reports as rp
+from clinlake.operators.extract import deidentified_facts
 from clinlake.operators.flatten import flatten, resource_field_map as field_map
 from clinlake.plans import gold as gold_job
-from clinlake.plans.daily import run_daily
+from clinlake.plans.daily import catch_up, run_daily
 from clinlake.plans.ingestion import run_ingestion, seed_from_landed
 from clinlake.plans.lake import Lake
 from clinlake.plans.silver import newest_extraction_date, refresh_table, run_silver
-from clinlake.session import lake_for_source, use_utc
+from clinlake.session import lake_for_source, pseudonym_secret, use_utc
 from clinlake.sources import archive as ar
 from clinlake.sources import pages as pg
 from clinlake.sources.tables import landed_path, read_landed, table_inventory as inventory
@@ -165,6 +168,14 @@ def lookback_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return windows(log.select(F.col("ingestion_date")), DEFAULT_LOOKBACK_DAYS)
 
 
+def lookback_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose updates every successful run missed."""
+    from clinlake.sources.search import lookback_gaps as gaps
+
+    _start(spark)
+    return gaps(read_landed(spark, source_dir, "ingest_log"), DEFAULT_LOOKBACK_DAYS)
+
+
 def fetch_chain_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return pg.chain_status(_pages(spark, source_dir)).drop("start_time", "end_time")
 
@@ -570,6 +581,35 @@ def daily_census(spark, source_dir):
     return an.daily_census(_gold_encounter_df(spark, source_dir), days)
 
 
+def overdue_observations(
+    spark, source_dir, condition_code: str = "D002.2", observation_code: str = "L1009-0", max_days: int = 30
+):
+    """Patients to recall, because an active condition wasn't monitored lately."""
+    newest = newest_extraction_date(_bronze(spark, source_dir, OBSERVATION))
+    return an.overdue_observations(
+        _gold_patient_df(spark, source_dir),
+        _gold_condition_df(spark, source_dir),
+        _gold_observation_df(spark, source_dir),
+        F.lit(newest).cast("date"),
+        condition_code,
+        observation_code,
+        max_days,
+    )
+
+
+def deidentified_extract(spark, source_dir, secret: str | None = None):
+    """Write the research extract of all current facts of known patients."""
+    secret = secret or pseudonym_secret(spark, landed_lake(spark, source_dir).path("pseudonym_secret"))
+    facts = deidentified_facts(
+        _gold_patient_df(spark, source_dir),
+        _gold_encounter_df(spark, source_dir),
+        _gold_observation_df(spark, source_dir),
+        _gold_condition_df(spark, source_dir),
+        secret,
+    )
+    return _published(spark, source_dir, "research_extract", facts)
+
+
 def bronze_partition_profile(spark, source_dir):
     _start(spark)
     return _union(
@@ -586,17 +626,22 @@ def bronze_partition_profile(spark, source_dir):
 def run_end_to_end(spark, source_dir):
     """Land the raw pages on top of the landed history, advance silver and
     publish gold; returns gold row counts."""
+    return run_daily(seeded_lake(spark, source_dir, "daily"), _pages(spark, source_dir))
+
+
+def seeded_lake(spark, source_dir, scope: str) -> Lake:
+    """A lake of its own that begins with the landed tables."""
     _start(spark)
-    lake = Lake(spark, lake_for_source(spark, source_dir, "daily"))
-    landed = _all_bronze(spark, source_dir)
-    seed_from_landed(
-        lake,
-        {
-            **{SPECS[r].bronze_table: df for r, df in landed.items()},
-            "ingest_log": read_landed(spark, source_dir, "ingest_log"),
-        },
-    )
-    return run_daily(lake, _pages(spark, source_dir))
+    lake = Lake(spark, lake_for_source(spark, source_dir, scope))
+    tables = {SPECS[r].bronze_table: df for r, df in _all_bronze(spark, source_dir).items()}
+    seed_from_landed(lake, tables | {"ingest_log": read_landed(spark, source_dir, "ingest_log")})
+    return lake
+
+
+def daily_catch_up(spark, source_dir):
+    """One daily run for every run of the raw pages, on top of the landed
+    history; returns the gold row counts after each."""
+    return catch_up(seeded_lake(spark, source_dir, f"catch_up/{uuid4().hex}"), _pages(spark, source_dir))
 
 
 # Streams ------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +22,11 @@ def hash_input(columns: Sequence[str | Column]) -> Column:
 def record_hash(columns: Sequence[str | Column]) -> Column:
     """Lower-case hex SHA-256 of :func:`hash_input`'s UTF-8 bytes."""
     return F.sha2(hash_input(columns), 256)
+
+
+def keyed_hash(text: Column, secret: str) -> Column:
+    """Hexadecimal HMAC-SHA-256 of a text. Without the secret it can't be computed from the text."""
+    key = secret.encode() if len(secret.encode()) <= 64 else sha256(secret.encode()).digest()
+    pad = lambda mask: F.lit(bytes(b ^ mask for b in key.ljust(64, b"\0")))
+    inner = F.sha2(F.concat(pad(0x36), F.encode(text, "UTF-8")), 256)
+    return F.sha2(F.concat(pad(0x5C), F.unhex(inner)), 256)

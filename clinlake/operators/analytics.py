@@ -4,7 +4,7 @@ facts is folded map-side instead of landing whole in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import reference_form
@@ -231,3 +231,33 @@ def daily_census(encounters: DataFrame, days: DataFrame) -> DataFrame:
     return each.groupBy("census_date", "encounter_class").agg(
         F.count(F.lit(1)).alias("encounters"), F.count_distinct("patient_id").alias("patients")
     )
+
+
+def overdue_observations(
+    patients: DataFrame,
+    conditions: DataFrame,
+    observations: DataFrame,
+    as_of: Column,
+    condition_code: str,
+    observation_code: str,
+    max_days: int,
+) -> DataFrame:
+    """Patients with an active condition, and whether the observation that monitors it is overdue at a date."""
+    active = (F.col("condition_code") == condition_code) & (F.col("condition_clinical_status") == "active")
+    status, day = F.col("observation_status"), F.col("observation_date")
+    usable = (
+        (F.col("observation_code") == observation_code)
+        & F.col("observation_value_numeric").isNotNull()
+        & (status.isNull() | (status != "entered-in-error"))
+        & (day <= as_of)
+    )
+    last = observations.filter(usable).groupBy("patient_id").agg(F.max(day).alias("last_observation_date"))
+    monitored = patients.join(conditions.filter(active), "patient_id", "left_semi").join(last, "patient_id", "left")
+    days = F.datediff(as_of, "last_observation_date")
+    return monitored.select(
+        "patient_id",
+        "patient_full_name",
+        "last_observation_date",
+        days.alias("days_since"),
+        F.coalesce(days > max_days, F.lit(True)).alias("overdue"),
+    )

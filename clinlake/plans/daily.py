@@ -36,3 +36,17 @@ def run_daily(lake: Lake, pages: DataFrame) -> DataFrame:
         return run_gold(lake, F.lit(newest_extraction_date(bronze["Patient"])).cast("date"))
     except Exception as exc:
         raise StageFailed("gold", exc) from exc
+
+
+def catch_up(lake: Lake, pages: DataFrame) -> DataFrame:
+    """One daily run for each run in ``pages``, oldest first.
+
+    Every run continues the tables that the one before it left in storage.
+    Returns the gold row counts after each run."""
+    counts = []
+    runs = pages.select("run_ts").distinct().orderBy("run_ts")
+    for micros in [r[0] for r in runs.select(F.unix_micros("run_ts")).collect()]:  # one per missed day
+        of_run = pages.filter(F.unix_micros("run_ts") == micros)
+        counts += [(micros, *row) for row in run_daily(Lake(lake.spark, lake.root, lake.bucket_rows), of_run).collect()]
+    found = lake.spark.createDataFrame(counts, "micros long, table_name string, row_count long")
+    return found.select(F.timestamp_micros("micros").alias("run_ts"), "table_name", "row_count")

@@ -75,15 +75,16 @@ def landings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def file_landings(lake: Lake, spec: ResourceSpec, source: str) -> DataFrame:
-    """Landings of the bronze table stored at ``source``.
+def file_landings(lake: Lake, spec: ResourceSpec, bronze: DataFrame, source: str) -> DataFrame:
+    """Landings of the ``bronze`` table stored at ``source``.
 
     They are recorded for each file, so every file is read once for them and
     later runs read only the files that came since.
     """
     record = f"{spec.bronze_table}_files"
     files, known = stored_files(lake.spark, source), None
-    bronze = lake.spark.read.parquet(source)
+    # A table without rows has no file to take the columns from.
+    bronze = lake.spark.read.schema(bronze.schema).parquet(source)
     if lake.exists(record):
         known = lake.read(record)
         fresh = [r.file_path for r in files.join(known, files.columns, "left_anti").collect()]
@@ -123,7 +124,7 @@ def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame, source: str
         applied = lake.read(record).select("files").first()
         if applied and applied.files == state:
             return
-    landed = file_landings(lake, spec, source) if source else landings(bronze)
+    landed = file_landings(lake, spec, bronze, source) if source else landings(bronze)
     buckets = _wanted_buckets(lake, landed)
     n, n_late = 1, 0
     if exists:
@@ -132,25 +133,36 @@ def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame, source: str
         late = F.lit(False) if watermark is None else F.col("extraction_timestamp") <= watermark
         n, n_late = pending.agg(F.count(F.lit(1)), F.count_if(late)).first()
     if n_late:
-        replay_keys(lake, spec, bronze, pending)
+        server = url_host(F.col("api_url_or_params"))
+        late_rows = bronze.withColumn("server", server).join(pending, ["extraction_timestamp", "server"], "left_semi")
+        replay_keys(lake, spec, bronze, flatten(late_rows.select(bronze.columns), spec).select(spec.key).distinct())
     elif n:
         advance_table(lake, spec, flatten(bronze, spec), buckets)
     if n or state:
-        landed.withColumn("files", F.lit(state).cast("string")).coalesce(1).write.mode("overwrite").parquet(lake.path(record))
+        _record(lake, spec, landed, state)
 
 
-def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, pending: DataFrame) -> None:
-    """Rebuild the versions of every key that the pending landings hold; other keys keep theirs."""
-    server = url_host(F.col("api_url_or_params"))
-    of_pending = bronze.withColumn("server", server).join(pending, ["extraction_timestamp", "server"], "left_semi")
+def _record(lake: Lake, spec: ResourceSpec, landed: DataFrame, state: str | None) -> None:
+    rows = landed.withColumn("files", F.lit(state).cast("string"))
+    rows.coalesce(1).write.mode("overwrite").parquet(lake.path(f"{spec.silver_table}_landings"))
+
+
+def note_landings(lake: Lake, spec: ResourceSpec) -> None:
+    """Record that the history is up to date with the lake's bronze table."""
+    source = lake.path(spec.bronze_table)
+    _record(lake, spec, file_landings(lake, spec, lake.read_bronze(spec.bronze_table), source), _state_of_files(lake, source))
+
+
+def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, keys: DataFrame) -> None:
+    """Rebuild the versions of some keys from their rows in ``bronze``; other keys keep theirs."""
     keys_path = lake.scratch(f"{spec.silver_table}_keys")
-    flatten(of_pending.select(bronze.columns), spec).select(spec.key).distinct().write.parquet(keys_path)
+    keys.write.parquet(keys_path)
     keys = lake.spark.read.parquet(keys_path)
     table = lake.history_table(spec)
-    changed = table.changed_buckets(keys)
-    versions = replay_history(flatten(bronze, spec).join(keys, spec.key, "left_semi"), spec)
-    kept = table.read(changed).join(keys, spec.key, "left_anti")
-    write_history(lake, spec, kept.unionByName(versions), changed)
+    if changed := table.changed_buckets(keys):
+        versions = replay_history(flatten(bronze, spec).join(keys, spec.key, "left_semi"), spec)
+        kept = table.read(changed).join(keys, spec.key, "left_anti")
+        write_history(lake, spec, kept.unionByName(versions), changed)
     lake.drop_scratch(keys_path)
 
 

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+from secrets import token_hex
 
 from pyspark.sql import SparkSession
 
+from clinlake.sources.tables import completed_at
+
 # Spark setting that names the root folder of the lake (silver, gold, archive,
 # staging and stream checkpoints). When it is unset the shared checkpoint
 # folder of the cluster is used, then the SQL warehouse.
 LAKE_ROOT_CONF = "spark.clinlake.lakeRoot"
+# Spark setting with the secret behind the pseudonyms of research extracts.
+SECRET_CONF = "spark.clinlake.pseudonymSecret"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -43,3 +48,13 @@ def lake_for_source(spark: SparkSession, source_dir: str, scope: str) -> str:
     names the input folder alike finds the same one and continues its tables."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{lake_base(spark)}/{digest}/{scope}"
+
+
+def pseudonym_secret(spark: SparkSession, folder: str) -> str:
+    """The secret behind pseudonyms: the session's own, else one that is drawn once and kept in ``folder``."""
+    secret = _conf(spark, SECRET_CONF)
+    if secret is None:
+        if completed_at(spark, folder) is None:
+            spark.createDataFrame([(token_hex(32),)], "secret string").coalesce(1).write.mode("overwrite").text(folder)
+        secret = spark.read.text(folder).first()[0]
+    return secret

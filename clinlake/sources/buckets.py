@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clinlake.sources.tables import completed_at, register, stored_files
+from clinlake.sources.tables import clear_folders, completed_at, register, stored_files
 
 LIST_SCHEMA = "buckets int, side int, bucket int, flag boolean"
 
@@ -101,13 +101,10 @@ class BucketTable:
 
     def clear_superseded(self) -> None:
         """Overwrite every folder that is no longer part of the table with an empty one, where old rows must not survive."""
-        listed = [self._path(f.side, f.bucket, f.flag) for f in self._folders() if f.bucket is not None]
-        folder = F.regexp_extract("file_path", rf"(side=[^/]*/bucket=[^/]*/{self.flag}=[^/]*)/", 1)
-        stored = [f"{self.root}/data/{r[0]}" for r in stored_files(self.spark, f"{self.root}/data").select(folder).distinct().collect()]
-        columns = [f for f in self.schema.fields if f.name != self.flag]
-        nothing = self.spark.createDataFrame([], StructType(columns))
-        for path in sorted(set(stored) - set(listed)):
-            nothing.write.mode("overwrite").parquet(path)
+        listed = [self._path(f.side, f.bucket, f.flag).removeprefix(self.root) for f in self._folders() if f.bucket is not None]
+        folder = F.regexp_extract("file_path", rf"(/data/side=[^/]*/bucket=[^/]*/{self.flag}=[^/]*)/[^/]*$", 1)
+        superseded = stored_files(self.spark, f"{self.root}/data").where(~folder.isin(listed))
+        clear_folders(superseded, StructType([f for f in self.schema.fields if f.name != self.flag]))
 
     def register(self, name: str) -> None:
         """Make the table known to the catalog under ``name``."""

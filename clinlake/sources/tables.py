@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,13 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
+def clear_folders(files: DataFrame, schema: StructType) -> None:
+    """Overwrite every folder that holds one of the ``files`` (file_path) with an empty table."""
+    folders = files.select(F.regexp_extract("file_path", "^(.*)/[^/]*$", 1)).distinct().collect()
+    for (folder,) in folders:
+        files.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(unquote(folder))
+
+
 def completed_at(spark: SparkSession, path: str) -> int | None:
     """When the last write to a folder was completed, in milliseconds; None if it never was."""
     fs, marker = _fs_path(spark, f"{path}/_SUCCESS")
