@@ -24,6 +24,7 @@ from clinlake.operators.history import (
     version_counts,
 )
 from clinlake.plans.lake import Lake
+from clinlake.sources.buckets import BucketTable
 from clinlake.sources.tables import stored_files
 from clinlake.specs import SPECS, ResourceSpec
 
@@ -31,9 +32,11 @@ from clinlake.specs import SPECS, ResourceSpec
 REGROW = 4
 
 
-def write_history(lake: Lake, spec: ResourceSpec, history: DataFrame, changed: list[int] | None = None, buckets: int = 1) -> None:
+def write_history(
+    lake: Lake, spec: ResourceSpec, history: DataFrame, changed: list[int] | None = None, buckets: int = 1, table: BucketTable | None = None
+) -> None:
     """Replace the history of ``spec``, or what its ``changed`` buckets hold. ``history`` may read the present one."""
-    table = lake.history_table(spec)
+    table = table or lake.history_table(spec)
     table.replace(history, changed, buckets)
     table.register(lake.table(spec.silver_table))
 
@@ -48,10 +51,11 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame, buckets: int
     versions opened (0 when nothing was written, -1 for a first load, which
     is not counted). ``buckets`` is the number that the history should have by its size."""
     spark = lake.spark
-    history, table = lake.history(spec), lake.history_table(spec)
+    table = lake.history_table(spec)
+    history = table.read() if table.exists() else None
     step = advance_history(history, flat, spec)
     if history is None:
-        write_history(lake, spec, step.new_versions, buckets=buckets)
+        write_history(lake, spec, step.new_versions, buckets=buckets, table=table)
         return -1
 
     delta_path = lake.scratch(f"{spec.silver_table}_delta")
@@ -63,7 +67,7 @@ def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame, buckets: int
         closings = spark.read.parquet(delta_path + "/closed")
         # A version closes only where the next one of its key opens.
         changed = table.changed_buckets(new_versions) if buckets < REGROW * table.buckets() else None
-        write_history(lake, spec, apply_step(table.read(changed), new_versions, closings, spec), changed, buckets)
+        write_history(lake, spec, apply_step(table.read(changed), new_versions, closings, spec), changed, buckets, table)
     lake.drop_scratch(delta_path)
     return opened
 
@@ -119,7 +123,8 @@ def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame, source: str
     """
     record = f"{spec.silver_table}_landings"
     state = _state_of_files(lake, source) if source else None
-    exists, recorded = lake.history_table(spec).exists(), lake.exists(record)
+    table, recorded = lake.history_table(spec), lake.exists(record)
+    exists = table.exists()
     if exists and recorded and state:
         applied = lake.read(record).select("files").first()
         if applied and applied.files == state:
@@ -129,7 +134,7 @@ def refresh_table(lake: Lake, spec: ResourceSpec, bronze: DataFrame, source: str
     n, n_late = 1, 0
     if exists:
         pending = landed.join(lake.read(record), landed.columns, "left_anti") if recorded else landed
-        watermark = history_watermark(lake.history(spec))
+        watermark = history_watermark(table.read())
         late = F.lit(False) if watermark is None else F.col("extraction_timestamp") <= watermark
         n, n_late = pending.agg(F.count(F.lit(1)), F.count_if(late)).first()
     if n_late:
@@ -162,7 +167,7 @@ def replay_keys(lake: Lake, spec: ResourceSpec, bronze: DataFrame, keys: DataFra
     if changed := table.changed_buckets(keys):
         versions = replay_history(flatten(bronze, spec).join(keys, spec.key, "left_semi"), spec)
         kept = table.read(changed).join(keys, spec.key, "left_anti")
-        write_history(lake, spec, kept.unionByName(versions), changed)
+        write_history(lake, spec, kept.unionByName(versions), changed, table=table)
     lake.drop_scratch(keys_path)
 
 

@@ -21,10 +21,13 @@ LIST_SCHEMA = "buckets int, side int, bucket int, flag boolean"
 
 
 class BucketTable:
-    """Rows with ``schema`` at ``root``, in buckets by ``key`` and split by the boolean column ``flag``."""
+    """Rows with ``schema`` at ``root``, in buckets by ``key`` and split by the boolean column ``flag``.
+
+    An object reads the list of folders once, and again after it has written."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, flag: str):
         self.spark, self.root, self.schema, self.key, self.flag = spark, root, schema, key, flag
+        self._known: list | None = None
 
     def _list_path(self) -> str | None:
         """The newest complete list of folders."""
@@ -36,12 +39,14 @@ class BucketTable:
         return [f"{self.root}/folders/{side}" for side in "ab"]
 
     def _folders(self) -> list:
-        """Present folders as rows of the list, three for each bucket at most; the first only tells the number of buckets."""
-        path = self._list_path()
-        return self.spark.read.schema(LIST_SCHEMA).json(path).collect() if path else []
+        """Present folders, two for each bucket at most; of an empty table one row that only tells the number of buckets."""
+        if self._known is None:
+            path = self._list_path()
+            self._known = self.spark.read.schema(LIST_SCHEMA).json(path).collect() if path else []
+        return self._known
 
     def exists(self) -> bool:
-        return self._list_path() is not None
+        return bool(self._folders())
 
     def buckets(self) -> int:
         """Number of buckets; 0 if the table doesn't exist."""
@@ -98,6 +103,7 @@ class BucketTable:
     def _write_list(self, folders: list[tuple]) -> None:
         path = next(path for path in self._list_paths() if path != self._list_path())
         self.spark.createDataFrame(folders, LIST_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+        self._known = None
 
     def clear_superseded(self) -> None:
         """Overwrite every folder that is no longer part of the table with an empty one, where old rows must not survive."""
