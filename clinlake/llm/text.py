@@ -36,3 +36,39 @@ def durable(frame: DataFrame) -> DataFrame:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+#: Elements that are combined one by one before their results are. Keeps long arrays from being copied for each element.
+CHUNK = 200
+
+
+def _combined_before(values: Column, combine, start: Column) -> Column:
+    """(combined: all values, before: for each value, all earlier ones)."""
+    nothing = F.struct(start.alias("combined"), F.array().cast("array<bigint>").alias("before"))
+    add = lambda state, x: F.struct(combine(state["combined"], x).alias("combined"), F.concat(state["before"], F.array(state["combined"])).alias("before"))
+    return F.aggregate(values, nothing, add)
+
+
+def running(values: Column, combine, start: int = 0) -> Column:
+    """For each whole number of an array, all earlier ones combined, such as their sum; ``start`` for the first."""
+    zero = F.lit(start).cast("bigint")
+    offset = lambda parts: _combined_before(F.transform(parts, lambda part: part["combined"]), combine, zero)["before"]
+    shifted = lambda part, before: F.transform(part["before"], lambda x: combine(before, x))
+
+    def scanned(every: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / CHUNK).cast("int"))
+        chunks = F.transform(places, lambda k: _combined_before(F.slice(every, k * CHUNK + 1, F.lit(CHUNK)), combine, zero))
+        joined = let(chunks, lambda parts: F.flatten(F.zip_with(parts, offset(parts), shifted)))
+        return F.when(F.size(every) > 0, joined).otherwise(F.array().cast("array<bigint>"))
+
+    return let(values, scanned)
+
+
+def code_points(text: Column) -> Column:
+    """A text as four bytes for each code point, so that any part of it is found at once."""
+    return F.encode(text, "UTF-32")
+
+
+def part_of(points: Column, start: Column, end: Column) -> Column:
+    """Text between two places of :func:`code_points`."""
+    return F.decode(F.substring(points, (start * 4 + 1).cast("int"), ((end - start) * 4).cast("int")), "UTF-32")
