@@ -653,8 +653,8 @@ def stream_land_pages(spark, source_dir):
     from clinlake.streaming.landing import run_land_pages
 
     _start(spark)
-    root = lake_for_source(spark, source_dir, "stream_landing")
-    return run_land_pages(spark, read_table_stream(spark, source_dir, "fhir_pages"), root)
+    lake = Lake(spark, lake_for_source(spark, source_dir, "page_landing"))
+    return run_land_pages(lake, read_table_stream(spark, source_dir, "fhir_pages"))
 
 
 def stream_current_observations(spark, source_dir):

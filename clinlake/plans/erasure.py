@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -102,11 +102,11 @@ def erase_from_bronze(lake: Lake, table: str, patient_ids: Sequence[str]) -> tup
     return _rewrite(lake.path(table), rows, rows.where(~about), BRONZE_PARTITIONS, counts)
 
 
-def erase_from_archive(lake: Lake, patient_ids: Sequence[str]) -> tuple[int, int]:
+def erase_from_archive(spark: SparkSession, root: str, partitions: Sequence[str], patient_ids: Sequence[str]) -> tuple[int, int]:
     """Cut entries out of archived pages. A body that isn't valid JSON and contains an id goes whole."""
-    if not path_exists(lake.spark, lake.archive_root):
+    if not path_exists(spark, root):
         return 0, 0
-    pages, body = lake.spark.read.parquet(lake.archive_root), F.col("body")
+    pages, body = spark.read.parquet(root), F.col("body")
     mentions = reduce(lambda a, b: a | b, [F.contains(body, F.lit(i)) for i in patient_ids], F.lit(False))
     entries = F.coalesce(F.from_json(body, "entry array<string>")["entry"], F.array().cast("array<string>"))
     numbered = F.transform(entries, lambda entry, k: F.when(is_about(F.get_json_object(entry, "$.resource"), patient_ids), k))
@@ -118,11 +118,11 @@ def erase_from_archive(lake: Lake, patient_ids: Sequence[str]) -> tuple[int, int
     lost = F.size("dropped")
     changed = ((lost > 0) | F.col("gone")).cast("int")
     held = F.when(valid, F.size(entries)).otherwise(0)
-    counts = marked.select(*ARCHIVE_PARTITIONS, held.alias("held"), lost.alias("lost"), changed.alias("changed"), (~F.col("gone")).cast("int").alias("stay"))
+    counts = marked.select(*partitions, held.alias("held"), lost.alias("lost"), changed.alias("changed"), (~F.col("gone")).cast("int").alias("stay"))
     # The function runs for every row it is given, so whole pages pass beside it.
     cut = marked.where(lost > 0).withColumn("body", _cut("body", "dropped"))
     kept = marked.where((lost == 0) & ~F.col("gone")).unionByName(cut).withColumn("body_chars", F.length("body").cast("bigint"))
-    return _rewrite(lake.archive_root, pages, kept.select(*pages.columns), ARCHIVE_PARTITIONS, counts)
+    return _rewrite(root, pages, kept.select(*pages.columns), partitions, counts)
 
 
 def erase_patients(lake: Lake, patient_ids: Sequence[str]) -> DataFrame:
@@ -145,7 +145,9 @@ def erase_patients(lake: Lake, patient_ids: Sequence[str]) -> DataFrame:
         if table.exists():
             note_landings(lake, spec)
         report.append((spec.bronze_table, held, lost, held - lost))
-    held, lost = erase_from_archive(lake, patient_ids)
+    archives = {lake.archive_root: ARCHIVE_PARTITIONS, lake.stream_archive_root: (*ARCHIVE_PARTITIONS, "batch_id")}
+    found = [erase_from_archive(spark, root, partitions, patient_ids) for root, partitions in archives.items()]
+    held, lost = map(sum, zip(*found, strict=True))
     report.append(("raw_archive", held, lost, held - lost))
     for folder in filter(lake.exists, STAGED):
         clear_folders(stored_files(spark, lake.path(folder)), StructType().add("resource_id", "string"))

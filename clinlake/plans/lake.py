@@ -52,6 +52,11 @@ class Lake:
     def archive_root(self) -> str:
         return self.path("raw_archive")
 
+    @property
+    def stream_archive_root(self) -> str:
+        """Pages that arrived as a stream, also partitioned by micro-batch."""
+        return self.path("page_stream/raw_archive")
+
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
