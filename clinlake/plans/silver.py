@@ -24,13 +24,10 @@ from clinlake.operators.history import (
     version_counts,
 )
 from clinlake.plans.lake import Lake
-from clinlake.sources.buckets import BucketTable
+from clinlake.sources.buckets import REGROW, BucketTable, buckets_for
 from clinlake.sources.tables import stored_files
 from clinlake.specs import SPECS, ResourceSpec
 
-#: A history gets more buckets once it should have this many times as many.
-REGROW = 4
-
 
 def write_history(
     lake: Lake, spec: ResourceSpec, history: DataFrame, changed: list[int] | None = None, buckets: int = 1, table: BucketTable | None = None
@@ -43,7 +40,7 @@ def write_history(
 
 def _wanted_buckets(lake: Lake, landed: DataFrame) -> int:
     rows = landed.agg(F.sum("landed_rows")).first()[0] or 0
-    return 1 << max(0, -(-rows // lake.bucket_rows) - 1).bit_length()
+    return buckets_for(rows, lake.bucket_rows)
 
 
 def advance_table(lake: Lake, spec: ResourceSpec, flat: DataFrame, buckets: int = 1) -> int:

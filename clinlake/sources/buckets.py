@@ -18,6 +18,13 @@ from pyspark.sql.types import StructType
 from clinlake.sources.tables import clear_folders, completed_at, register, stored_files
 
 LIST_SCHEMA = "buckets int, side int, bucket int, flag boolean"
+#: A table gets more buckets once it should have this many times as many.
+REGROW = 4
+
+
+def buckets_for(rows: int, bucket_rows: int) -> int:
+    """Number of buckets, a power of two, that hold about ``bucket_rows`` rows each."""
+    return 1 << max(0, -(-rows // bucket_rows) - 1).bit_length()
 
 
 class BucketTable:

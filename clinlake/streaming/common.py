@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from clinlake.sources.tables import path_exists
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,15 +31,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> No
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; the checkpoint lets the
     next start resume exactly after the last committed batch."""

@@ -12,7 +12,12 @@ from clinlake.operators.flatten import flatten
 from clinlake.operators.latest import latest_rows
 from clinlake.specs import OBSERVATION
 from clinlake.streaming.health import run_ingest_health
-from clinlake.streaming.observations import OUTPUT_COLUMNS, run_current_observations
+from clinlake.streaming.observations import (
+    OUTPUT_COLUMNS,
+    CurrentObservations,
+    current_observations_stream,
+    run_current_observations,
+)
 
 
 def _rows(df, cols):
@@ -55,6 +60,26 @@ def test_current_observations_stream_equals_batch(spark, odd):
     assert _rows(again, cols) == _rows(want, cols)
 
 
+def test_observation_updates_are_folded_into_buckets(spark, odd):
+    bronze = spark.read.parquet(f"{odd}/bronze_observation.parquet")
+    updates = current_observations_stream(bronze)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    current = CurrentObservations(spark, folder, fold_every=3, bucket_rows=updates.count() // 3)
+    parts = [updates.limit(0), *updates.randomSplit([1.0, 1.0, 1.0], seed=1)]
+    for batch_id, part in enumerate(parts):
+        current.take_batch(part, batch_id)
+    assert current.folded_through() == 2
+    want = _rows(latest_rows(flatten(bronze, OBSERVATION), OBSERVATION), list(OUTPUT_COLUMNS))
+    assert _rows(current.read(), list(OUTPUT_COLUMNS)) == want
+    # The state no longer needs the updates that were folded, and folding again changes nothing.
+    files = current.read().inputFiles()
+    assert {f.split("/updates/")[1].split("/")[0] for f in files if "/updates/" in f} == {"batch_id=3"}
+    current.fold()
+    current.take_batch(parts[3], 3)
+    assert current.folded_through() == 3
+    assert _rows(current.read(), list(OUTPUT_COLUMNS)) == want
+
+
 def test_ingest_health_stream_equals_batch(spark, odd):
     log = spark.read.parquet(f"{odd}/ingest_log.parquet")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
