@@ -597,6 +597,18 @@ def overdue_observations(
     )
 
 
+def condition_pairs(spark, source_dir):
+    """Conditions that occur together in the same patients, against chance."""
+    return an.condition_pairs(_gold_condition_df(spark, source_dir))
+
+
+def changes_since(spark, source_dir, since: str = DEFAULT_AS_OF_DATE):
+    """Changes of the current records since a system was last served, with their gold rows."""
+    for spec in SPECS.values():
+        history(spark, source_dir, spec)
+    return gold_job.deliver_changes(landed_lake(spark, source_dir), _run_date(spark, source_dir), since)
+
+
 def deidentified_extract(spark, source_dir, secret: str | None = None):
     """Write the research extract of all current facts of known patients."""
     secret = secret or pseudonym_secret(spark, landed_lake(spark, source_dir).path("pseudonym_secret"))

@@ -261,3 +261,29 @@ def overdue_observations(
         days.alias("days_since"),
         F.coalesce(days > max_days, F.lit(True)).alias("overdue"),
     )
+
+
+def condition_pairs(conditions: DataFrame) -> DataFrame:
+    """Pairs of conditions that patients have together, and how much more often than by chance.
+
+    Refuted and mistaken entries don't count. ``lift`` is above 1 where the pair is
+    more frequent than two independent conditions would be.
+    """
+    verification = F.lower("condition_verification_status")
+    real = conditions.where(F.coalesce(~verification.isin("refuted", "entered-in-error"), F.lit(True)))
+    held = real.where("patient_id is not null and condition_code is not null").select("patient_id", "condition_code").distinct()
+    # Patients with the same conditions count as one row with a weight: pairs are formed once for each set.
+    sets = held.groupBy("patient_id").agg(F.sort_array(F.collect_set("condition_code")).alias("codes"))
+    weighted = sets.groupBy("codes").agg(F.count(F.lit(1)).alias("patients"))
+    each = weighted.select("codes", "patients", F.posexplode("codes").alias("place", "condition_a"))
+    later = F.explode(F.slice("codes", F.col("place") + 2, F.size("codes"))).alias("condition_b")
+    both = each.select("patients", "condition_a", later).groupBy("condition_a", "condition_b").agg(F.sum("patients").alias("patients_both"))
+    one = each.groupBy("condition_a").agg(F.sum("patients").alias("patients_a"))
+    everyone = weighted.agg(F.sum("patients").alias("everyone"))
+    lift = F.col("patients_both") * F.col("everyone") / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    return (
+        both.join(one, "condition_a")
+        .join(one.withColumnsRenamed({"condition_a": "condition_b", "patients_a": "patients_b"}), "condition_b")
+        .join(F.broadcast(everyone))  # one row
+        .select("condition_a", "condition_b", "patients_a", "patients_b", "patients_both", lift.alias("lift"))
+    )
