@@ -39,3 +39,12 @@ def test_current_observations(spark, land):
     folder = land(spark.createDataFrame(rows, BRONZE_SCHEMA), "bronze_observation")
     found = q.stream_current_observations(spark, folder).select("observation_id", "observation_status").collect()
     assert sorted(map(tuple, found)) == [("o1", "final"), ("o2", "final")]
+
+
+def test_ingest_health(spark, land):
+    rows = [("https://a.example.test/r4", "Patient", s, n, "2024-02-01", RUN + dt.timedelta(hours=n)) for s, n in [("FAILED", 0), ("SUCCESS", 7)]]
+    log = spark.createDataFrame(
+        rows, "api_url_or_params string, resource_name string, status string, records_written long, ingestion_date string, execution_timestamp timestamp"
+    )
+    found = q.stream_ingest_health(spark, land(log, "ingest_log")).collect()
+    assert list(map(tuple, found)) == [("a.example.test", "Patient", 2, 1, 7, "2024-02-01", "SUCCESS")]
