@@ -48,3 +48,9 @@ def test_ingest_health(spark, land):
     )
     found = q.stream_ingest_health(spark, land(log, "ingest_log")).collect()
     assert list(map(tuple, found)) == [("a.example.test", "Patient", 2, 1, 7, "2024-02-01", "SUCCESS")]
+
+
+def test_landed_pages(spark, land):
+    folder = land(pages_frame(spark), "fhir_pages")
+    streamed, landed = q.stream_land_pages(spark, folder), q.land_raw_pages(spark, folder)
+    assert streamed.count() == 207 and streamed.exceptAll(landed.select(*streamed.columns)).isEmpty()
