@@ -41,10 +41,8 @@ PROPOSALS = {
 }
 PROPOSAL_HINTS = {"number": r"[0-9][^0-9A-Za-z]{0,2}[0-9]", "address": "@", "secret": r"[A-Za-z0-9_-]{20}"}
 NAMED = r"(?i)\b(?:token|key|secret|password|passwd|pwd|credential)[\"']?\s{0,3}[:=]\s{0,3}[\"']?$"
-#: Proposals that the trees are fitted to at most, the first in hash order.
-TRAINING_SPANS = 20_000
 TREES, DEPTH = 12, 3
-#: Parts of the sample that are scored by trees fitted to the others.
+#: Parts of the proposals that are scored by trees fitted to the others.
 FOLDS = 4
 #: Precision that the threshold must reach on proposals scored so, and how many of them it needs.
 PRECISION, LEAST_SCORED = 0.97, 30
@@ -158,7 +156,7 @@ def _score() -> Column:
 def _threshold(scored: DataFrame) -> float:
     """The least score from 0.5 at which enough proposals are precise; ``FIXED_THRESHOLD`` where there is none."""
     step = F.floor(F.col("score") * 20) / 20
-    steps = scored.groupBy(step.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score"))
+    steps = scored.groupBy(step.alias("score")).agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score"))
     threshold, right, n = FIXED_THRESHOLD, 0, 0
     for row in steps.collect():  # 21 rows at most
         right, n = right + row.right, n + row.n
@@ -168,23 +166,24 @@ def _threshold(scored: DataFrame) -> float:
 
 
 def fit_span_model(proposals: DataFrame) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees on proposals with ``features`` and ``label``, and the least score of a span to add.
+    """Boosted trees on all proposals with ``features`` and ``label``, and the least score of a span to add.
 
-    Each sampled proposal is scored by trees that were fitted without its fold,
+    Proposals that are alike in both are one example with their number as its
+    weight. Each proposal is scored by trees that were fitted without its fold,
     and the threshold is calibrated on all these scores. None if no proposal is
     confirmed, as there is nothing to learn from then.
     """
-    sample = proposals.select("features", "label", F.xxhash64("match", "before").alias("h")).orderBy("h").limit(TRAINING_SPANS)
-    sample = durable(sample.withColumn("fold", F.pmod(F.xxhash64("h"), F.lit(FOLDS))))
-    folds = {r.fold: r for r in sample.groupBy("fold").agg(F.count("*").alias("n"), F.sum("label").alias("confirmed")).collect()}
+    fold = F.pmod(F.xxhash64(F.xxhash64("match", "before")), F.lit(FOLDS)).alias("fold")
+    examples = durable(proposals.groupBy(fold, "features", "label").agg(F.count("*").cast("double").alias("n")))
+    folds = {r.fold: r for r in examples.groupBy("fold").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("confirmed")).collect()}
     if not sum(r.confirmed for r in folds.values()):
         return None
     # Trees without a fold need other folds to learn from, and few scores can't calibrate anything.
     apart = list(folds) if len(folds) > 1 and sum(r.n for r in folds.values()) >= LEAST_SCORED else []
-    fit = lambda rows: GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5).fit(rows)
+    fit = lambda rows: GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5, weightCol="n").fit(rows)
     with ThreadPoolExecutor(FOLDS + 1) as pool:
-        model, *others = pool.map(fit, [sample, *[sample.where(F.col("fold") != k) for k in apart]])
-    scored = [m.transform(sample.where(F.col("fold") == k)).select("label", _score().alias("score")) for k, m in zip(apart, others, strict=True)]
+        model, *others = pool.map(fit, [examples, *[examples.where(F.col("fold") != k) for k in apart]])
+    scored = [m.transform(examples.where(F.col("fold") == k)).select("label", "n", _score().alias("score")) for k, m in zip(apart, others, strict=True)]
     return model, _threshold(reduce(DataFrame.union, scored)) if scored else FIXED_THRESHOLD
 
 

@@ -5,6 +5,8 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from clinlake.llm import line_dedup, personal_data, quality_rules
@@ -95,6 +97,15 @@ def test_named_secrets_are_found_in_small_and_larger_inputs(spark, others):
     assert {r.doc_id: [tuple(s) for s in r.added] for r in found} == {k: [("secret", 13, 53)] if k < 12 else [] for k in range(len(texts))}
 
 
+def test_every_proposal_is_learned_from(spark):
+    # The only confirmed proposals are the last in hash order of very many made-up ones.
+    spans = spark.range(20_050).select(F.col("id").cast("string").alias("match"), F.lit("").alias("before"))
+    last = spans.orderBy(F.xxhash64("match", "before").desc()).limit(50).select("match", F.lit(1.0).alias("label"))
+    proposals = spans.join(last, "match", "left").fillna(0.0, ["label"]).withColumn("length", F.when(F.col("label") == 1, 40.0).otherwise(20.0))
+    model, threshold = personal_data.fit_span_model(VectorAssembler(inputCols=["length"], outputCol="features").transform(proposals))
+    assert model.predict(Vectors.dense(40.0)) == 1 and model.predict(Vectors.dense(20.0)) == 0 and threshold >= 0.5
+
+
 def test_redaction_keeps_rows_columns_and_other_text(spark, docs, no_docs):
     texts = spark.createDataFrame([(1, "mail ann@mail.example.com, ip 10.0.0.1.", 7), (2, None, 7), (3, "clean", 7)], "doc_id long, text string, rules long")
     clean = {r.doc_id: r.text for r in personal_data.redact(texts).collect()}
