@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators.flatten import flatten
 from clinlake.operators.history import advance_history, apply_step, replay_history
-from clinlake.specs import SPECS
+from clinlake.specs import BRONZE_SCHEMA, OBSERVATION, SPECS
 from tests import replay as ref
 
 
@@ -147,3 +147,11 @@ def test_run_changes_and_last_run_match_replay(spark, odd, resource):
         t_hash = ref.row_hash(target[k], spec) if k in target else None
         change = "new" if t_hash is None else ("changed" if t_hash != s_hash else "unchanged")
         assert (detected[k].source_hash, detected[k].target_hash, detected[k].change) == (s_hash, t_hash, change)
+
+
+def test_a_history_takes_one_shuffle(spark):
+    bronze = spark.createDataFrame([], BRONZE_SCHEMA).unionByName(spark.range(9).selectExpr(
+        "string(id) resource_id", "'Observation' resource_type", "concat('{\"id\": \"', id, '\"}') resource_json", "timestamp'2024-02-01' extraction_timestamp",
+        "'x' api_url_or_params", "1L source_page", "'2024-02-01' ingestion_date"))
+    plan = replay_history(flatten(bronze, OBSERVATION), OBSERVATION)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
