@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import pandas as pd
@@ -23,7 +24,7 @@ from clinlake.plans.lake import BRONZE_PARTITIONS, Lake
 from clinlake.plans.silver import newest_extraction_date, note_landings, replay_keys
 from clinlake.sources.archive import PARTITIONS as ARCHIVE_PARTITIONS
 from clinlake.sources.tables import clear_folders, path_exists, stored_files
-from clinlake.specs import SPECS
+from clinlake.specs import SPECS, ResourceSpec
 
 #: Folders in which ingestion keeps copies of what it fetched and landed.
 STAGED = ("landings", "fetched")
@@ -35,7 +36,9 @@ def is_about(resource: Column, patient_ids: Sequence[str]) -> Column:
     itself = (field("$.resourceType") == "Patient") & field("$.id").isin(*patient_ids)
     reference = F.regexp_replace(field("$.subject.reference"), r"/_history/[\s\S]*\z", "")
     subject = F.regexp_extract(reference, r"^(?:[\s\S]*/)?(?i:patient)/([^/]+)\z", 1).isin(*patient_ids)
-    return F.coalesce(itself, F.lit(False)) | F.coalesce(subject, F.lit(False))
+    # Without an escape, JSON text that refers to an id contains it, so most resources need no parsing.
+    mentions = reduce(lambda a, b: a | b, [F.contains(resource, F.lit(text)) for text in ("\\", *patient_ids)])
+    return F.when(mentions, F.coalesce(itself, F.lit(False)) | F.coalesce(subject, F.lit(False))).otherwise(F.lit(False))
 
 
 def _skip(text: str, at: int, characters: str = " \t\r\n,") -> int:
@@ -125,6 +128,21 @@ def erase_from_archive(spark: SparkSession, root: str, partitions: Sequence[str]
     return _rewrite(root, pages, kept.select(*pages.columns), partitions, counts)
 
 
+def erase_type(lake: Lake, spec: ResourceSpec, patient_ids: Sequence[str]) -> tuple[int, int]:
+    """Erase patients from the history and the bronze table of one resource type; returns rows before and erased."""
+    bronze, about = lake.read_bronze(spec.bronze_table), is_about(F.col("resource_json"), patient_ids)
+    has_history = lake.history_table(spec).exists()
+    if has_history:
+        keys = flatten(bronze.where(about), spec, [spec.key]).distinct()
+        replay_keys(lake, spec, bronze.where(~about), keys)
+        # The table as it is now: its folders were replaced.
+        lake.history_table(spec).clear_superseded()
+    held, lost = erase_from_bronze(lake, spec.bronze_table, patient_ids)
+    if has_history:
+        note_landings(lake, spec)
+    return held, lost
+
+
 def erase_patients(lake: Lake, patient_ids: Sequence[str]) -> DataFrame:
     """Erase patients and all resources about them from archive, bronze, silver and gold.
 
@@ -133,18 +151,11 @@ def erase_patients(lake: Lake, patient_ids: Sequence[str]) -> DataFrame:
     second run. A run that was stopped can be repeated: the histories of keys that lose rows are
     replayed before their rows go.
     """
-    spark, report = lake.spark, []
-    for resource, spec in SPECS.items():
-        bronze, table = lake.read_bronze(spec.bronze_table), lake.history_table(spec)
-        about = is_about(F.col("resource_json"), patient_ids)
-        if table.exists():
-            keys = flatten(bronze.where(about), spec).select(spec.key).distinct()
-            replay_keys(lake, spec, bronze.where(~about), keys)
-            table.clear_superseded()
-        held, lost = erase_from_bronze(lake, spec.bronze_table, patient_ids)
-        if table.exists():
-            note_landings(lake, spec)
-        report.append((spec.bronze_table, held, lost, held - lost))
+    spark = lake.spark
+    # The types are independent and are erased side by side.
+    with ThreadPoolExecutor(max_workers=len(SPECS)) as pool:
+        erased = list(pool.map(lambda spec: erase_type(lake, spec, patient_ids), SPECS.values()))
+    report = [(spec.bronze_table, held, lost, held - lost) for spec, (held, lost) in zip(SPECS.values(), erased, strict=True)]
     archives = {lake.archive_root: ARCHIVE_PARTITIONS, lake.stream_archive_root: (*ARCHIVE_PARTITIONS, "batch_id")}
     found = [erase_from_archive(spark, root, partitions, patient_ids) for root, partitions in archives.items()]
     held, lost = map(sum, zip(*found, strict=True))

@@ -74,3 +74,10 @@ def test_no_layer_keeps_an_erased_patient(spark, sf001, folder):
         again = replay_history(flatten(lake.read_bronze(spec.bronze_table), spec), spec).select(*spec.history_columns)
         assert sorted(map(repr, lake.require_history(spec).collect())) == sorted(map(repr, again.collect()))
     assert {r.erased_rows for r in erase_patients(lake, ["1000000000", "unknown"]).collect()} == {0}
+
+
+def test_an_escaped_reference_is_found(spark):
+    # Made-up resources; the first spells the digit 7 as an escape.
+    rows = [(r'{"subject": {"reference": "Patient\/7"}}',), (r'{"subject": {"reference": "Patient\/8"}}',)]
+    found = spark.createDataFrame(rows, "r string").select(is_about(F.col("r"), ["7"])).collect()
+    assert [r[0] for r in found] == [True, False]
