@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from math import isqrt
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -48,6 +49,9 @@ FOLDS = 4
 PRECISION, LEAST_SCORED = 0.97, 30
 #: The threshold where the scores don't give one.
 FIXED_THRESHOLD = 0.8
+#: Spark ML takes the trees' split points from ALL_SEEN examples, or from the square of the number of bins if that is more.
+#: So larger inputs get more bins, up to the largest number whose square it can hold.
+ALL_SEEN, BINS, MOST_BINS = 10_000, 32, 46_340
 CONTEXT = 24
 FEATURES = ["length", "digits", "letters", "separators", "groups", "has_at", "dots", "plus", "upper", "before_space", "after_space", "quoted", "numbers_before"]
 SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
@@ -169,18 +173,21 @@ def fit_span_model(proposals: DataFrame) -> tuple[GBTClassificationModel, float]
     """Boosted trees on all proposals with ``features`` and ``label``, and the least score of a span to add.
 
     Proposals that are alike in both are one example with their number as its
-    weight. Each proposal is scored by trees that were fitted without its fold,
-    and the threshold is calibrated on all these scores. None if no proposal is
+    weight, and every example counts for the points where trees may split. Each
+    proposal is scored by trees that were fitted without its fold, and the
+    threshold is calibrated on all these scores. None if no proposal is
     confirmed, as there is nothing to learn from then.
     """
     fold = F.pmod(F.xxhash64(F.xxhash64("match", "before")), F.lit(FOLDS)).alias("fold")
     examples = durable(proposals.groupBy(fold, "features", "label").agg(F.count("*").cast("double").alias("n")))
-    folds = {r.fold: r for r in examples.groupBy("fold").agg(F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("confirmed")).collect()}
+    folds = {r.fold: r for r in examples.groupBy("fold").agg(F.count("*").alias("examples"), F.sum("n").alias("n"), F.sum(F.col("label") * F.col("n")).alias("confirmed")).collect()}
     if not sum(r.confirmed for r in folds.values()):
         return None
     # Trees without a fold need other folds to learn from, and few scores can't calibrate anything.
     apart = list(folds) if len(folds) > 1 and sum(r.n for r in folds.values()) >= LEAST_SCORED else []
-    fit = lambda rows: GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5, weightCol="n").fit(rows)
+    n = sum(r.examples for r in folds.values())
+    bins = BINS if n <= ALL_SEEN else min(isqrt(n) + 1, MOST_BINS)
+    fit = lambda rows: GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins, seed=5, weightCol="n").fit(rows)
     with ThreadPoolExecutor(FOLDS + 1) as pool:
         model, *others = pool.map(fit, [examples, *[examples.where(F.col("fold") != k) for k in apart]])
     scored = [m.transform(examples.where(F.col("fold") == k)).select("label", "n", _score().alias("score")) for k, m in zip(apart, others, strict=True)]

@@ -106,6 +106,14 @@ def test_every_proposal_is_learned_from(spark):
     assert model.predict(Vectors.dense(40.0)) == 1 and model.predict(Vectors.dense(20.0)) == 0 and threshold >= 0.5
 
 
+def test_rare_values_give_split_points(spark):
+    # Made up: among 60,000 different proposals only three are long, and only these are confirmed.
+    rare = F.col("id") % 20_000 == 7
+    spans = spark.range(60_000).select(F.col("id").cast("string").alias("match"), F.lit("").alias("before"), rare.cast("double").alias("label"), F.when(rare, 40.0).otherwise(20.0).alias("length"), F.col("id").cast("double").alias("other"))
+    model, _ = personal_data.fit_span_model(VectorAssembler(inputCols=["length", "other"], outputCol="features").transform(spans))
+    assert model.predict(Vectors.dense(40.0, 30_000.0)) == 1 and model.predict(Vectors.dense(20.0, 30_000.0)) == 0
+
+
 def test_redaction_keeps_rows_columns_and_other_text(spark, docs, no_docs):
     texts = spark.createDataFrame([(1, "mail ann@mail.example.com, ip 10.0.0.1.", 7), (2, None, 7), (3, "clean", 7)], "doc_id long, text string, rules long")
     clean = {r.doc_id: r.text for r in personal_data.redact(texts).collect()}
