@@ -46,6 +46,26 @@ def test_a_small_change_rewrites_only_its_buckets(spark, folder):
     assert [tuple(r) for r in found] == [("Ulm", False, "2025-01-07"), ("Bonn", True, "9999-12-31")]
 
 
+def test_a_change_is_applied_without_shuffling_the_history(spark, folder, monkeypatch):
+    lake, source, plans = Lake(spark, folder), f"{folder}/landed", []
+    refresh_table(lake, PATIENT, add(landed(spark, "2025-01-06", range(100)), source), source)
+    replace = BucketTable.replace
+
+    def noting_the_plan(table, rows, *more):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(table, rows, *more)
+
+    monkeypatch.setattr(BucketTable, "replace", noting_the_plan)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")  # as if the history were large
+    try:
+        refresh_table(lake, PATIENT, add(landed(spark, "2025-01-07", [3, 100], "Bonn"), source), source)
+    finally:
+        spark.conf.unset(threshold)
+    assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+    assert lake.require_history(PATIENT).count() == 102 and lake.require_history(PATIENT).where("is_current").count() == 101
+
+
 def test_more_buckets_as_the_table_grows(spark, folder):
     lake, source = Lake(spark, folder, bucket_rows=10), f"{folder}/landed"
     refresh_table(lake, PATIENT, add(landed(spark, "2025-01-06", range(10)), source), source)
