@@ -11,7 +11,6 @@ stay. All steps are column expressions and Spark ML on DataFrames.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from math import isqrt
 
@@ -188,8 +187,8 @@ def fit_span_model(proposals: DataFrame) -> tuple[GBTClassificationModel, float]
     n = sum(r.examples for r in folds.values())
     bins = BINS if n <= ALL_SEEN else min(isqrt(n) + 1, MOST_BINS)
     fit = lambda rows: GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=bins, seed=5, weightCol="n").fit(rows)
-    with ThreadPoolExecutor(FOLDS + 1) as pool:
-        model, *others = pool.map(fit, [examples, *[examples.where(F.col("fold") != k) for k in apart]])
+    # One after another: a fit runs dozens of short jobs, and the driver allocates megabytes for each of them.
+    model, *others = [fit(rows) for rows in [examples, *[examples.where(F.col("fold") != k) for k in apart]]]
     scored = [m.transform(examples.where(F.col("fold") == k)).select("label", "n", _score().alias("score")) for k, m in zip(apart, others, strict=True)]
     return model, _threshold(reduce(DataFrame.union, scored)) if scored else FIXED_THRESHOLD
 

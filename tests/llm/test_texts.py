@@ -106,6 +106,24 @@ def test_every_proposal_is_learned_from(spark):
     assert model.predict(Vectors.dense(40.0)) == 1 and model.predict(Vectors.dense(20.0)) == 0 and threshold >= 0.5
 
 
+def test_one_model_is_fitted_at_a_time(spark, monkeypatch):
+    # More at once fill the memory of the driver. The proposals are made up.
+    fit, running_fits, at_once = personal_data.GBTClassifier.fit, [], []
+
+    def watched(self, rows):
+        running_fits.append(self)
+        at_once.append(len(running_fits))
+        try:
+            return fit(self, rows)
+        finally:
+            running_fits.remove(self)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", watched)
+    proposals = spark.range(60).select(F.col("id").cast("string").alias("match"), F.lit("").alias("before"), (F.col("id") % 2).cast("double").alias("label"), F.col("id").alias("length"))
+    personal_data.fit_span_model(VectorAssembler(inputCols=["length"], outputCol="features").transform(proposals))
+    assert at_once == [1] * (personal_data.FOLDS + 1)
+
+
 def test_rare_values_give_split_points(spark):
     # Made up: among 60,000 different proposals only three are long, and only these are confirmed.
     rare = F.col("id") % 20_000 == 7
